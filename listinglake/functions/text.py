@@ -42,7 +42,7 @@ PROPERTY_TYPE_SLUGS = [
 OTHER_PROPERTY_TYPE = "Khác"
 
 _STRING_MAP = MapType(StringType(), StringType())
-_WRAPPED = "struct<v: map<string, string>, ok: int>"
+_WRAPPED = "map<string, map<string, string>>"
 # Non-finite numbers are re-rendered by the JSON reader as quoted text.
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity",
                '"+Infinity"': "+Infinity"}
@@ -51,17 +51,20 @@ _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infini
 def parse_object(text: Column) -> Column:
     """Parse JSON text that must hold exactly one object into a string map.
 
-    The text is wrapped as the value of a one-field object so that a single
-    parse both validates the whole text (trailing garbage, truncation) and
-    reads the object. NULL for anything that is not one JSON object: invalid
-    or empty text, arrays, strings, numbers, ``null``. Keys stay exactly as
-    written; a key whose value is JSON ``null`` is present with a NULL
-    value; nested values come back as their JSON text; a bare ``NaN`` is
-    accepted.
+    The text is wrapped as ``{"v": <text>, "end": {}}`` and parsed once as a
+    map of objects: the parse fails unless ``v`` is an object, ``end`` is
+    only reached when the text closed cleanly, and any member smuggled in
+    after the text changes the wrapper's size. So the map is NULL for
+    anything that is not exactly one JSON object: invalid, truncated or
+    empty text, text with trailing content, arrays, strings, numbers and
+    ``null``. Keys stay exactly as written; a key whose value is JSON
+    ``null`` is present with a NULL value; nested values come back as their
+    JSON text; a bare ``NaN`` is accepted and read as ``NaN``.
     """
-    wrapped = F.concat(F.lit('{"v": '), text, F.lit(', "ok": 1}'))
+    wrapped = F.concat(F.lit('{"v": '), text, F.lit(', "end": {}}'))
     parsed = F.from_json(wrapped, _WRAPPED)
-    doc = F.when(parsed["ok"] == 1, parsed["v"])
+    whole = (F.size(parsed) == 2) & F.map_contains_key(parsed, F.lit("end"))
+    doc = F.when(whole, F.try_element_at(parsed, F.lit("v")))
     return F.transform_values(doc, lambda _, v: _unquote_non_finite(v))
 
 

@@ -116,3 +116,32 @@ def _register(view: DataFrame, name: str | None) -> DataFrame:
     if name:
         view.createOrReplaceTempView(name)
     return view
+
+
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Undecodable messages per reason and topic partition, with their offset range."""
+    return (quarantined.groupBy("reason", "partition")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset")))
+
+
+def listing_price_changes(bronze: DataFrame) -> DataFrame:
+    """Per landed listing id: landings, distinct versions, first and last stated price.
+
+    Landings are ordered by ingestion time, then topic partition and offset.
+    ``min_by``/``max_by`` combine map-side, so a listing re-posted millions
+    of times is reduced in every task before the shuffle.
+    """
+    from listinglake.functions.text import LISTING_KEYS, field, parse_object, parse_price
+
+    doc = parse_object(F.col("raw_data"))
+    priced = bronze.select(
+        F.coalesce(F.col("id"), F.lit("unknown")).alias("id"), "raw_data",
+        parse_price(field(doc, LISTING_KEYS["price_text"])).alias("price"),
+        F.struct("ingested_at", "kafka_partition", "kafka_offset").alias("_order"))
+    return (priced.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("landings"),
+                 F.count_distinct("raw_data").alias("versions"),
+                 F.min_by("price", "_order").alias("first_price"),
+                 F.max_by("price", "_order").alias("last_price"))
+            .withColumn("price_change", F.col("last_price") - F.col("first_price")))

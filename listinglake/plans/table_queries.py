@@ -140,6 +140,14 @@ def quarantine_bad_messages(spark, d):
     return topic.quarantine_messages(topic_messages(spark, d))
 
 
+def quarantine_summary(spark, d):
+    return reports.quarantine_summary(topic.quarantine_messages(topic_messages(spark, d)))
+
+
+def listing_price_changes(spark, d):
+    return reports.listing_price_changes(bronze(spark, d))
+
+
 def conform_bronze_rows(spark, d):
     return topic.conform_bronze(topic.decode_messages(topic_messages(spark, d)))
 

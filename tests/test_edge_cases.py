@@ -224,3 +224,12 @@ def test_alert_ids_are_stable(spark):
     first = anomalies.price_anomalies(feats, none).first().alert_id
     second = anomalies.price_anomalies(feats, none).first().alert_id
     assert first == second and len(first) == 32
+
+
+def test_parse_object_rejects_anything_but_one_object(spark):
+    # Texts made up for the test, including smuggled members after the object.
+    texts = ['{"a":1}}', '{"a":1}, "b": 2', '{"a":1}, "b": {}', '{"a":1}, "v": {}', '{"a":1} xyz', " {} ",
+             '{"a": {"b": [1, 2]}}', "null", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(T.parse_object(F.col("t"))).collect()]
+    assert got == [None, None, None, None, None, {}, {"a": '{"b":[1,2]}'}, None, None, None]
