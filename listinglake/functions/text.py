@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 # Document keys (Unicode NFC) of the raw listing, by the name we give the field.
 LISTING_KEYS = {
@@ -41,7 +40,6 @@ PROPERTY_TYPE_SLUGS = [
 ]
 OTHER_PROPERTY_TYPE = "Khác"
 
-_STRING_MAP = MapType(StringType(), StringType())
 _WRAPPED = "map<string, map<string, string>>"
 # Non-finite numbers are re-rendered by the JSON reader as quoted text.
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity",
@@ -64,21 +62,20 @@ def parse_object(text: Column) -> Column:
     wrapped = F.concat(F.lit('{"v": '), text, F.lit(', "end": {}}'))
     parsed = F.from_json(wrapped, _WRAPPED)
     whole = (F.size(parsed) == 2) & F.map_contains_key(parsed, F.lit("end"))
-    doc = F.when(whole, F.try_element_at(parsed, F.lit("v")))
-    return F.transform_values(doc, lambda _, v: _unquote_non_finite(v))
+    return F.when(whole, F.try_element_at(parsed, F.lit("v")))
 
 
 def _unquote_non_finite(value: Column) -> Column:
     """Undo the reader's quoting of bare ``NaN`` / ``Infinity`` numbers."""
-    plain = F.lit(None).cast("string")
+    result = value
     for quoted, text in _NON_FINITE.items():
-        plain = F.when(value == quoted, F.lit(text)).otherwise(plain)
-    return F.coalesce(plain, value)
+        result = F.when(value == quoted, F.lit(text)).otherwise(result)
+    return result
 
 
 def field(doc: Column, key: str) -> Column:
     """The value of ``key`` as text; NULL when absent or JSON ``null``."""
-    return F.try_element_at(doc, F.lit(key))
+    return _unquote_non_finite(F.try_element_at(doc, F.lit(key)))
 
 
 def has_key(doc: Column, key: str) -> Column:

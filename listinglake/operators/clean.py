@@ -126,6 +126,11 @@ def clean_listings(bronze: DataFrame, run_ts: _dt.datetime | None = None,
     unless ``posted_date_key`` names the document key holding it.
     With ``keep_position`` the topic partition and offset are kept as
     trailing columns (used to pick one row per new id).
+
+    Store the result (append it to silver, or checkpoint it) before
+    filtering on parsed columns: a filter placed directly on top is pushed
+    below this projection by the optimizer, and the JSON is then parsed
+    once for the filter and once more for the output.
     """
     doc = with_document(bronze)
     columns = _silver_columns(F.col("_doc"), posted_date_key)

@@ -19,7 +19,7 @@ from listinglake.functions.labels import now_utc
 from listinglake.operators import anomalies, market, model, reports
 from listinglake.operators.clean import clean_listings, pending_rows, quality_gate
 from listinglake.operators.merge import upsert
-from listinglake.schemas import FEATURES, MARKET, SILVER, SILVER_COLUMNS, TRENDS
+from listinglake.schemas import FEATURES, MARKET, SILVER_COLUMNS, TRENDS
 from listinglake.sources.documents import cap_records, encode_messages, skip_ingested
 from listinglake.sources.tables import LayerStore
 from listinglake.sources.topic import publish_messages

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from listinglake.operators import anomalies, clean, market, model, reports
 from listinglake.plans import jobs
 from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, REGISTRY, SILVER,
-                                 TOPIC, TRENDS)
+                                 TRENDS)
 from listinglake.session import new_work_folder
 from listinglake.sources import documents, topic
 from listinglake.sources.tables import LayerStore, read_parquet
