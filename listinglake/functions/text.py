@@ -67,10 +67,7 @@ def parse_object(text: Column) -> Column:
 
 def _unquote_non_finite(value: Column) -> Column:
     """Undo the reader's quoting of bare ``NaN`` / ``Infinity`` numbers."""
-    result = value
-    for quoted, text in _NON_FINITE.items():
-        result = F.when(value == quoted, F.lit(text)).otherwise(result)
-    return result
+    return F.when(value.isin(*_NON_FINITE), F.translate(value, '"', "")).otherwise(value)
 
 
 def field(doc: Column, key: str) -> Column:
@@ -162,6 +159,25 @@ def parse_posted_date(text: Column) -> Column:
     return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-MM-dd")
 
 
+def score_from_flags(price_text: Column, has_area: Column, has_address: Column, has_bedrooms: Column,
+                     has_coordinates: Column) -> Column:
+    """The quality score from the price text and the four key-presence flags."""
+    flags = [price_text.isNotNull() & ~price_text.contains(NEGOTIABLE), has_area, has_address, has_bedrooms,
+             has_coordinates]
+    points = sum((F.coalesce(flag, F.lit(False)).cast("int") for flag in flags), F.lit(0))
+    return points / F.lit(5.0)
+
+
+def presence_flags(doc: Column) -> dict[str, Column]:
+    """Key-presence flags the quality score counts."""
+    return {
+        "has_area": has_key(doc, LISTING_KEYS["area_text"]),
+        "has_address": has_key(doc, LISTING_KEYS["address_text"]),
+        "has_bedrooms": has_key(doc, LISTING_KEYS["bedrooms_text"]),
+        "has_coordinates": has_key(doc, LISTING_KEYS["latitude_text"]) & has_key(doc, LISTING_KEYS["longitude_text"]),
+    }
+
+
 def quality_score(doc: Column) -> Column:
     """0 to 1 in steps of 0.2: which of five key facts the document states.
 
@@ -170,13 +186,6 @@ def quality_score(doc: Column) -> Column:
     present even with a null or unparseable value, except the price, which
     must be non-null. A NULL document (not a JSON object) scores 0.
     """
-    price = field(doc, LISTING_KEYS["price_text"])
-    flags = [
-        price.isNotNull() & ~price.contains(NEGOTIABLE),
-        has_key(doc, LISTING_KEYS["area_text"]),
-        has_key(doc, LISTING_KEYS["address_text"]),
-        has_key(doc, LISTING_KEYS["bedrooms_text"]),
-        has_key(doc, LISTING_KEYS["latitude_text"]) & has_key(doc, LISTING_KEYS["longitude_text"]),
-    ]
-    points = sum((F.coalesce(flag, F.lit(False)).cast("int") for flag in flags), F.lit(0))
-    return points / F.lit(5.0)
+    flags = presence_flags(doc)
+    return score_from_flags(field(doc, LISTING_KEYS["price_text"]), flags["has_area"], flags["has_address"],
+                            flags["has_bedrooms"], flags["has_coordinates"])

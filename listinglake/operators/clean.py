@@ -32,9 +32,7 @@ def with_document(bronze: DataFrame, column: str = "_doc") -> DataFrame:
 
 def extract_fields(bronze: DataFrame) -> DataFrame:
     """Read the ten listing fields by their document keys, one row per bronze row."""
-    doc = with_document(bronze)
-    fields = [T.field(F.col("_doc"), key).alias(name) for name, key in T.LISTING_KEYS.items()]
-    return doc.select(*_POSITION, *fields)
+    return field_texts(bronze).select(*_POSITION, *T.LISTING_KEYS)
 
 
 def property_types(bronze: DataFrame) -> DataFrame:
@@ -79,41 +77,47 @@ def coordinates(bronze: DataFrame) -> DataFrame:
 
 
 def quality_scores(bronze: DataFrame) -> DataFrame:
-    doc = with_document(bronze)
-    return doc.select(*_POSITION, T.quality_score(F.col("_doc")).alias("data_quality_score"))
+    return field_texts(bronze).select(*_POSITION, _silver_columns()["data_quality_score"].alias("data_quality_score"))
 
 
 def posted_dates(bronze: DataFrame, posted_date_key: str | None = None) -> DataFrame:
     """The posting date read from ``posted_date_key``; all NULL when no key is given."""
-    doc = with_document(bronze)
-    if posted_date_key is None:
-        text = F.lit(None).cast("string")
-    else:
-        text = T.field(F.col("_doc"), posted_date_key)
-    return doc.select(*_POSITION, text.alias("posted_text"),
-                      T.parse_posted_date(text).alias("posted_date"))
+    return field_texts(bronze, posted_date_key).select(
+        *_POSITION, "posted_text", T.parse_posted_date(F.col("posted_text")).alias("posted_date"))
 
 
-def _silver_columns(doc: Column, posted_date_key: str | None) -> dict[str, Column]:
-    def f(name: str) -> Column:
-        return T.field(doc, T.LISTING_KEYS[name])
+def field_texts(bronze: DataFrame, posted_date_key: str | None = None) -> DataFrame:
+    """Every bronze column plus the ten field texts, the score's presence flags
+    and the posting-date text, read from one parse of ``raw_data``.
 
-    posted = (T.parse_posted_date(T.field(doc, posted_date_key)) if posted_date_key
-              else F.lit(None).cast("date"))
+    Reading each field once into its own column keeps the typed columns
+    computed from it small: the optimizer does not fold a map lookup that
+    several columns use back into each of them.
+    """
+    doc = F.col("_doc")
+    texts = {name: T.field(doc, key) for name, key in T.LISTING_KEYS.items()}
+    texts["posted_text"] = T.field(doc, posted_date_key) if posted_date_key else F.lit(None).cast("string")
+    columns = {**texts, **T.presence_flags(doc)}
+    return with_document(bronze).select(*bronze.columns, *[c.alias(n) for n, c in columns.items()])
+
+
+def _silver_columns() -> dict[str, Column]:
+    c = F.col
     return {
-        "property_type": T.property_type(f("link")),
-        "price": T.parse_price(f("price_text")),
-        "area": T.parse_area(f("area_text")),
-        "bedrooms": T.parse_count(f("bedrooms_text")),
-        "bathrooms": T.parse_count(f("bathrooms_text")),
-        "location": T.trim_spaces(f("address_text")),
-        "city": T.city_from_address(f("address_text")),
-        "district": T.trim_spaces(f("district_text")),
-        "latitude": T.parse_decimal(f("latitude_text")),
-        "longitude": T.parse_decimal(f("longitude_text")),
-        "description": T.trim_spaces(f("title_text")),
-        "posted_date": posted,
-        "data_quality_score": T.quality_score(doc),
+        "property_type": T.property_type(c("link")),
+        "price": T.parse_price(c("price_text")),
+        "area": T.parse_area(c("area_text")),
+        "bedrooms": T.parse_count(c("bedrooms_text")),
+        "bathrooms": T.parse_count(c("bathrooms_text")),
+        "location": T.trim_spaces(c("address_text")),
+        "city": T.city_from_address(c("address_text")),
+        "district": T.trim_spaces(c("district_text")),
+        "latitude": T.parse_decimal(c("latitude_text")),
+        "longitude": T.parse_decimal(c("longitude_text")),
+        "description": T.trim_spaces(c("title_text")),
+        "posted_date": T.parse_posted_date(c("posted_text")),
+        "data_quality_score": T.score_from_flags(c("price_text"), c("has_area"), c("has_address"),
+                                                 c("has_bedrooms"), c("has_coordinates")),
     }
 
 
@@ -132,14 +136,13 @@ def clean_listings(bronze: DataFrame, run_ts: _dt.datetime | None = None,
     below this projection by the optimizer, and the JSON is then parsed
     once for the filter and once more for the output.
     """
-    doc = with_document(bronze)
-    columns = _silver_columns(F.col("_doc"), posted_date_key)
+    columns = _silver_columns()
     columns["id"] = listing_id(F.col("id"))
     columns["processed_at"] = run_timestamp(run_ts)
     selected = [columns[name].cast(SILVER[name].dataType).alias(name) for name in SILVER_COLUMNS]
     if keep_position:
         selected += [F.col("kafka_partition"), F.col("kafka_offset")]
-    return doc.select(*selected)
+    return field_texts(bronze, posted_date_key).select(*selected)
 
 
 def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
