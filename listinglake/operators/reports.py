@@ -145,3 +145,33 @@ def listing_price_changes(bronze: DataFrame) -> DataFrame:
                  F.min_by("price", "_order").alias("first_price"),
                  F.max_by("price", "_order").alias("last_price"))
             .withColumn("price_change", F.col("last_price") - F.col("first_price")))
+
+
+def withdrawn_listings(features: DataFrame, silver: DataFrame) -> DataFrame:
+    """Feature rows whose id no longer occurs in silver (withdrawn listings)."""
+    silver_ids = silver.select(F.col("id").alias("_silver_id")).where(F.col("_silver_id").isNotNull())
+    return (features.join(silver_ids, features["id"] == silver_ids["_silver_id"], "left_anti")
+            .select(F.col("id").alias("property_id"), "city", "district", "price", "price_category",
+                    "processed_at"))
+
+
+def alert_resolution_stats(alerts: DataFrame) -> DataFrame:
+    """Per alert type and severity: alerts, resolved ones, share resolved, mean hours to resolve."""
+    hours = (F.unix_micros(F.col("resolved_at").cast("timestamp"))
+             - F.unix_micros(F.col("detected_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    resolved = F.col("is_resolved") == F.lit(True)
+    return (alerts.groupBy("anomaly_type", "severity")
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.count_if(resolved).alias("resolved"),
+                 (F.count_if(resolved) / F.count(F.lit(1))).alias("resolved_share"),
+                 F.avg(F.when(resolved, hours)).alias("avg_hours_to_resolve")))
+
+
+def model_version_errors(predictions: DataFrame) -> DataFrame:
+    """Per stored model version: predictions, mean absolute and squared error, mean absolute percent error."""
+    err = F.col("predicted_price") - F.col("actual_price")
+    return (predictions.groupBy("model_version", "model_type")
+            .agg(F.count(F.lit(1)).alias("predictions"),
+                 F.avg(F.abs(err)).alias("mae"),
+                 F.sqrt(F.avg(err * err)).alias("rmse"),
+                 F.avg(F.when(F.col("actual_price") != 0, F.abs(F.col("prediction_error_pct")))).alias("mape")))

@@ -360,6 +360,18 @@ def detect_all_anomalies(spark, d):
     return store.read("anomaly_alerts")
 
 
+def alert_resolution_stats(spark, d):
+    return reports.alert_resolution_stats(alerts(spark, d))
+
+
+def withdrawn_listings(spark, d):
+    return reports.withdrawn_listings(features(spark, d), silver(spark, d))
+
+
+def model_version_errors(spark, d):
+    return reports.model_version_errors(table(spark, d, "prediction_log"))
+
+
 def anomaly_summary(spark, d):
     return reports.anomaly_summary(alerts(spark, d))
 
