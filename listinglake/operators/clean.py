@@ -151,7 +151,7 @@ def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     Written as an anti join, so NULL silver ids never hide a row. A hot id
     is split across tasks by adaptive skew-join handling.
     """
-    silver_ids = silver.select(F.col("id").alias("_silver_id")).where(F.col("_silver_id").isNotNull())
+    silver_ids = silver.select(F.col("id").alias("_silver_id")).where(F.col("_silver_id").isNotNull()).distinct()
     keyed = bronze.withColumn("_bronze_id", listing_id(F.col("id")))
     return (keyed.join(silver_ids, keyed["_bronze_id"] == silver_ids["_silver_id"], "left_anti")
             .drop("_bronze_id"))

@@ -149,7 +149,7 @@ def listing_price_changes(bronze: DataFrame) -> DataFrame:
 
 def withdrawn_listings(features: DataFrame, silver: DataFrame) -> DataFrame:
     """Feature rows whose id no longer occurs in silver (withdrawn listings)."""
-    silver_ids = silver.select(F.col("id").alias("_silver_id")).where(F.col("_silver_id").isNotNull())
+    silver_ids = silver.select(F.col("id").alias("_silver_id")).where(F.col("_silver_id").isNotNull()).distinct()
     return (features.join(silver_ids, features["id"] == silver_ids["_silver_id"], "left_anti")
             .select(F.col("id").alias("property_id"), "city", "district", "price", "price_category",
                     "processed_at"))
