@@ -108,3 +108,13 @@ def test_listing_features_one_row_per_gated_id(spark, sf001):
     features = tq.listing_features(spark, sf001)
     gated_ids = tq.quality_gate(spark, sf001).select(F.coalesce("id", F.lit("unknown"))).distinct().count()
     assert features.count() == features.select("id").distinct().count() == gated_ids
+
+
+def test_encoding_keeps_unparseable_documents_unchanged(spark):
+    from listinglake.sources.documents import encode_messages
+    # Documents made up for the test.
+    docs = [("a", '{"x": 1} trailing'), ("b", "{bad"), ("c", "[1]"), ("d", '{"x": null, "_id": 7}'), ("e", "{}")]
+    df = spark.createDataFrame([(i, t, None) for i, t in docs], "doc_id string, doc string, updated_at timestamp_ntz")
+    out = {r.doc_id: bytes(r.value).decode() for r in encode_messages(df).collect()}
+    assert out["a"] == '{"x": 1} trailing' and out["b"] == "{bad" and out["c"] == "[1]"
+    assert json.loads(out["d"]) == {"_id": "d", "x": None} and json.loads(out["e"]) == {"_id": "e"}
