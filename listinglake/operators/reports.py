@@ -157,8 +157,8 @@ def withdrawn_listings(features: DataFrame, silver: DataFrame) -> DataFrame:
 
 def alert_resolution_stats(alerts: DataFrame) -> DataFrame:
     """Per alert type and severity: alerts, resolved ones, share resolved, mean hours to resolve."""
-    hours = (F.unix_micros(F.col("resolved_at").cast("timestamp"))
-             - F.unix_micros(F.col("detected_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Zone-less timestamps are subtracted as wall-clock times, whatever the session time zone.
+    hours = F.expr("timestampdiff(MICROSECOND, detected_at, resolved_at)") / F.lit(3_600_000_000.0)
     resolved = F.col("is_resolved") == F.lit(True)
     return (alerts.groupBy("anomaly_type", "severity")
             .agg(F.count(F.lit(1)).alias("alerts"),
