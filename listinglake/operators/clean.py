@@ -42,16 +42,19 @@ def property_types(bronze: DataFrame) -> DataFrame:
 
 
 def prices(bronze: DataFrame) -> DataFrame:
+    """Price text and price in VND per bronze row."""
     fields = extract_fields(bronze)
     return fields.select(*_POSITION, "price_text", T.parse_price(F.col("price_text")).alias("price"))
 
 
 def areas(bronze: DataFrame) -> DataFrame:
+    """Area text and area in m² per bronze row."""
     fields = extract_fields(bronze)
     return fields.select(*_POSITION, "area_text", T.parse_area(F.col("area_text")).alias("area"))
 
 
 def room_counts(bronze: DataFrame) -> DataFrame:
+    """Bedroom and bathroom texts and counts per bronze row."""
     fields = extract_fields(bronze)
     return fields.select(*_POSITION, "bedrooms_text", "bathrooms_text",
                          T.parse_count(F.col("bedrooms_text")).alias("bedrooms"),
@@ -71,12 +74,14 @@ def text_fields(bronze: DataFrame) -> DataFrame:
 
 
 def coordinates(bronze: DataFrame) -> DataFrame:
+    """Latitude and longitude per bronze row, without range checks."""
     fields = extract_fields(bronze)
     return fields.select(*_POSITION, T.parse_decimal(F.col("latitude_text")).alias("latitude"),
                          T.parse_decimal(F.col("longitude_text")).alias("longitude"))
 
 
 def quality_scores(bronze: DataFrame) -> DataFrame:
+    """Quality score (0 to 1 in steps of 0.2) per bronze row."""
     return field_texts(bronze).select(*_POSITION, _silver_columns()["data_quality_score"].alias("data_quality_score"))
 
 
@@ -148,8 +153,9 @@ def clean_listings(bronze: DataFrame, run_ts: _dt.datetime | None = None,
 def pending_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Bronze rows whose id (NULL read as ``unknown``) is not a silver id.
 
-    Written as an anti join, so NULL silver ids never hide a row. A hot id
-    is split across tasks by adaptive skew-join handling.
+    Written as an anti join, so NULL silver ids never hide a row. Silver
+    ids are de-duplicated map-side first; a hot bronze id is split across
+    tasks by adaptive skew-join handling.
     """
     silver_ids = silver.select(F.col("id").alias("_silver_id")).where(F.col("_silver_id").isNotNull()).distinct()
     keyed = bronze.withColumn("_bronze_id", listing_id(F.col("id")))
