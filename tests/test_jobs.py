@@ -170,3 +170,18 @@ def test_ingest_skips_landed_ids_and_caps(spark, sf001):
     assert not set(ids) & landed
     skipped_new = tq.skip_ingested(spark, sf001).where(~F.col("doc_id").isin(ids))
     assert skipped_new.where(F.col("doc_id") < max(ids)).count() == 0
+
+
+def test_publishing_twice_continues_offsets(spark, sf001):
+    from listinglake.sources.topic import publish_messages, read_topic_records
+    topic_dir = tempfile.mkdtemp(prefix="topic-", dir="/tmp")
+    messages = tq.encode_messages(spark, sf001).repartition(5)
+    publish_messages(messages, topic_dir, partitions=3)
+    publish_messages(messages, topic_dir, partitions=3)
+    records = read_topic_records(spark, topic_dir)
+    assert records.count() == 2 * messages.count()
+    per_partition = records.groupBy("partition").agg(F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"),
+                                                     F.max("offset").alias("hi"),
+                                                     F.count_distinct("offset").alias("distinct"))
+    for row in per_partition.collect():
+        assert row.lo == 0 and row.hi == row.n - 1 and row.distinct == row.n
