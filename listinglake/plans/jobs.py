@@ -146,6 +146,7 @@ def fit_and_score(features: DataFrame, min_rows: int = model.MIN_TRAINING_ROWS,
         return ModelRun(None, None, None, JobReport(counts={"training_rows": total, "trained": 0}))
     encoders = model.fit_label_encoders(rows)
     split = model.split_train_test(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    forest.setdefault("partitions", model.training_partitions(features.sparkSession, total))
     fitted = model.train_price_model(split.where(F.col("split") == "train"), encoders, **forest)
     scored = model.predict_prices(fitted, split)
     metrics = model.regression_metrics(scored)
