@@ -183,6 +183,7 @@ def test_seed_rows_through_gold(spark):
 
 
 def feature_rows(spark, prices, city="C", start=0):
+    # Feature rows made up for the test: one city, the given prices.
     base = dict.fromkeys(FEATURES.fieldNames())
     rows = []
     for n, p in enumerate(prices):
@@ -211,6 +212,7 @@ def test_no_alert_for_equal_prices_null_city_or_known_pair(spark):
     assert anomalies.price_anomalies(feature_rows(spark, [2e9] * 20), none).count() == 0
     assert anomalies.price_anomalies(feature_rows(spark, [1e9] * 11 + [5e9], city=None), none).count() == 0
     feats = feature_rows(spark, [1e9] * 11 + [5e9])
+    # A resolved alert made up for the test.
     known = spark.createDataFrame([("id", "p11", "PRICE_OUTLIER", 1.0, 1.0, 1.0, "d", "MEDIUM",
                                     dt.datetime(2024, 1, 1), True, dt.datetime(2024, 2, 1))], ALERTS)
     assert anomalies.price_anomalies(feats, known).count() == 0

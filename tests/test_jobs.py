@@ -31,6 +31,7 @@ def test_upsert_keeps_target_only_rows_and_lets_source_nulls_overwrite(spark):
 
 
 def prediction(id_, version, price):
+    # A stored prediction made up for the test.
     return (id_, price, price, 0.0, 0.0, version, "RandomForestRegressor", "[]", T0)
 
 

@@ -72,12 +72,14 @@ def test_approximate_medians_within_rank_error(spark, sf001):
 
 
 def registry_rows(spark, versions):
+    # Registry entries made up for the test.
     t = dt.datetime(2024, 1, 1)
     return spark.createDataFrame([(f"id-{v}", "House Price Predictor", v, "RandomForestRegressor", t, "{}", None,
                                    v != "v0.8.0", t, t) for v in versions], REGISTRY)
 
 
 def metrics_row(spark):
+    # Metrics made up for the test.
     return spark.createDataFrame([(0.9, 0.5, 1.0, 2.0, 80, 20)],
                                  "train_r2 double, test_r2 double, test_mae double, test_rmse double, "
                                  "train_samples bigint, test_samples bigint")
