@@ -175,3 +175,22 @@ def model_version_errors(predictions: DataFrame) -> DataFrame:
                  F.avg(F.abs(err)).alias("mae"),
                  F.sqrt(F.avg(err * err)).alias("rmse"),
                  F.avg(F.when(F.col("actual_price") != 0, F.abs(F.col("prediction_error_pct")))).alias("mape")))
+
+
+def district_price_ranking(gated: DataFrame) -> DataFrame:
+    """Districts of each city ranked by median price per m² (highest first).
+
+    Listings are first aggregated to one row per (city, district) with a
+    map-side partial aggregate; the ranking window then sees one row per
+    district, so a city holding most listings is still a small group.
+    """
+    from pyspark.sql import Window
+
+    per_sqm = F.when(F.col("area") > 0, F.try_divide(F.col("price"), F.col("area")))
+    districts = (gated.where(per_sqm.isNotNull())
+                 .groupBy(F.coalesce("city", F.lit("Unknown")).alias("city"),
+                          F.coalesce("district", F.lit("Unknown")).alias("district"))
+                 .agg(F.count(F.lit(1)).alias("listings"),
+                      F.percentile(per_sqm, 0.5).alias("median_price_per_sqm")))
+    order = Window.partitionBy("city").orderBy(F.col("median_price_per_sqm").desc(), F.col("district"))
+    return districts.withColumn("rank", F.row_number().over(order).cast("int"))

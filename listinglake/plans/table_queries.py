@@ -284,6 +284,10 @@ def price_trends(spark, d):
     return market.price_trends(gated(spark, d))
 
 
+def district_price_ranking(spark, d):
+    return reports.district_price_ranking(gated(spark, d))
+
+
 def merge_market_analytics(spark, d):
     store = store_over(spark, d, "silver", "market_analytics")
     run_ts = jobs.now_utc()
