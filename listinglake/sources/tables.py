@@ -8,12 +8,14 @@ marker is there:
 * ``<seq>-base-<id>``: the table's full contents as of that commit;
 * ``<seq>-delta-<id>``: rows appended on top of the latest base.
 
-Reading takes the latest base plus every later delta. An upsert or a
-version replace computes the new contents from the current ones and
-writes them as a new base; earlier commits stay untouched, so a failed
-job never leaves a half-written table and readers always see whole
-commits. Pruning old commits is left to the operator's retention policy.
-One writer per table is assumed.
+Reading takes the latest base plus every later delta. An upsert
+computes the new contents from the current ones and writes them as a new
+base; earlier commits stay untouched, so a failed job never leaves a
+half-written table and readers always see whole commits. Tables keyed by
+a version column (predictions, importances) keep one such commit chain
+per value under ``<column>=<value>/``, so replacing one version writes
+only that version's rows. Pruning old commits is left to the operator's
+retention policy. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from pyspark.sql.types import StructType
 
 from listinglake.schemas import LAYER_TABLES
 
+# Tables whose rows are replaced one value of a column at a time.
+VERSIONED_TABLES = {"price_predictions": "model_version", "feature_importance": "model_version"}
+
 _SUCCESS = "_SUCCESS"
 
 
@@ -69,6 +74,7 @@ class LayerStore:
         self.root = root.rstrip("/")
         self.schemas = dict(LAYER_TABLES, **(schemas or {}))
         self.initial = dict(initial or {})
+        self.versioned = dict(VERSIONED_TABLES)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -109,11 +115,46 @@ class LayerStore:
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema; empty when nothing is stored yet."""
         schema = self.schemas[name]
+        if name in self.versioned:
+            return self._read_versioned(name)
         paths = self.live_paths(name)
         if not paths:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _version_tables(self, name: str) -> dict[str, str]:
+        """Value -> sub-table name of each version stored separately."""
+        column = self.versioned[name]
+        fs, hpath = _fs_path(self.spark, self.table_path(name))
+        if not fs.exists(hpath):
+            return {}
+        prefix = f"{column}="
+        found = {}
+        for status in fs.listStatus(hpath):
+            folder = status.getPath().getName()
+            if status.isDirectory() and folder.startswith(prefix):
+                sub = f"{name}/{folder}"
+                if self._commits(sub):
+                    found[_unescape(folder[len(prefix):])] = sub
+        return found
+
+    def _read_versioned(self, name: str) -> DataFrame:
+        schema, column = self.schemas[name], self.versioned[name]
+        versions = self._version_tables(name)
+        parts = []
+        initial = self.initial.get(name)
+        if initial and path_exists(self.spark, initial):
+            parts.append(self.spark.read.schema(schema).parquet(initial)
+                         .where(~F.coalesce(F.col(column).isin(list(versions)), F.lit(False))))
+        for sub in versions.values():
+            parts.append(self.spark.read.schema(schema).parquet(*self.live_paths(sub)))
+        if not parts:
+            return empty_table(self.spark, schema)
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
+
     def _next_folder(self, name: str, kind: str) -> str:
         commits = self._commits(name)
         seq = commits[-1][0] + 1 if commits else 1
@@ -121,7 +162,8 @@ class LayerStore:
 
     def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None = None) -> str:
         folder = self._next_folder(name, kind)
-        writer = conform(df, self.schemas[name]).write.mode("errorifexists")
+        schema = self.schemas[name.split("/")[0]]
+        writer = conform(df, schema).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
@@ -129,6 +171,11 @@ class LayerStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows; existing rows, duplicates included, stay as they are."""
+        if name in self.versioned:
+            for value in self._values(name, df):
+                sub = self._version_table(name, value)
+                self._write(sub, df.where(F.col(self.versioned[name]) == value), "delta")
+            return
         if not self.exists(name):
             self._write(name, df, "base")
         else:
@@ -140,8 +187,26 @@ class LayerStore:
         ``df`` is written to a new commit folder before it becomes visible,
         so reading the current table inside ``df`` is safe.
         """
+        if name in self.versioned:
+            current = set(self._version_tables(name))
+            initial = self.initial.get(name)
+            if initial and path_exists(self.spark, initial):
+                current |= set(self._values(name, self.spark.read.schema(self.schemas[name]).parquet(initial)))
+            new_values = self._values(name, df)
+            for value in sorted(current | set(new_values)):
+                rows = df.where(F.col(self.versioned[name]) == value) if value in new_values else df.limit(0)
+                self._write(self._version_table(name, value), rows, "base")
+            return
         self._write(name, df, "base")
 
+    def _values(self, name: str, df: DataFrame) -> list:
+        """Distinct version values of ``df`` (a handful of model versions)."""
+        column = self.versioned[name]
+        return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+
+    def _version_table(self, name: str, value) -> str:
+        return f"{name}/{self.versioned[name]}={_escape(str(value))}"
+
     def seed(self, name: str, df: DataFrame) -> None:
         """Store ``df`` as the table's initial contents."""
         self.rewrite(name, df)
@@ -153,6 +218,20 @@ class LayerStore:
         """
         if rows.isEmpty():
             return
+        if name in self.versioned and column == self.versioned[name]:
+            self._write(self._version_table(name, value), rows.where(F.col(column) == value), "base")
+            return
         current = self.read(name)
         kept = current.where(~F.col(column).eqNullSafe(F.lit(value)))
         self.rewrite(name, kept.unionByName(conform(rows, self.schemas[name])))
+
+
+def _escape(value: str) -> str:
+    """A version value as a folder-name component (percent-encoded)."""
+    from urllib.parse import quote
+    return quote(value, safe="")
+
+
+def _unescape(text: str) -> str:
+    from urllib.parse import unquote
+    return unquote(text)
