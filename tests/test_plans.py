@@ -7,7 +7,8 @@ from listinglake.plans import jobs, table_queries as tq
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PLAN_QUERIES = ["clean_listings", "decode_messages", "quarantine_bad_messages", "market_analytics",
                 "listing_features", "price_trends", "price_anomalies", "pending_rows", "best_per_id",
-                "suppress_known_alerts", "training_stats", "listing_price_changes", "encode_messages"]
+                "suppress_known_alerts", "training_stats", "listing_price_changes", "encode_messages",
+                "district_price_ranking", "withdrawn_listings", "alert_resolution_stats", "quarantine_summary"]
 
 
 def plan_of(df) -> str:
