@@ -186,3 +186,17 @@ def test_publishing_twice_continues_offsets(spark, sf001):
                                                      F.count_distinct("offset").alias("distinct"))
     for row in per_partition.collect():
         assert row.lo == 0 and row.hi == row.n - 1 and row.distinct == row.n
+
+
+def test_versioned_table_over_an_initial_table(spark, sf001):
+    store = tq.store_over(spark, sf001, "price_predictions")
+    stored = tq.table(spark, sf001, "prediction_log")
+    versions = {r[0]: r[1] for r in stored.groupBy("model_version").count().collect()}
+    new = spark.createDataFrame([prediction("z", "v0.9.0", 5.0)], PREDICTIONS)
+    store.replace_where("price_predictions", new, "model_version", "v0.9.0")
+    after = {r[0]: r[1] for r in store.read("price_predictions").groupBy("model_version").count().collect()}
+    assert after == {**versions, "v0.9.0": 1}
+    store.rewrite("price_predictions", new)
+    assert [(r.id, r.model_version) for r in store.read("price_predictions").collect()] == [("z", "v0.9.0")]
+    store.append("price_predictions", spark.createDataFrame([prediction("y", "v2", 1.0)], PREDICTIONS))
+    assert sorted(r.id for r in store.read("price_predictions").collect()) == ["y", "z"]
