@@ -77,3 +77,8 @@ def test_label_codes_follow_sorted_labels(spark, sf001):
     codes = model.encode_labels(model.training_set(tq.features(spark, sf001)))
     cities = sorted({(r.city, r.city_encoded) for r in codes.collect()})
     assert [c for _, c in cities] == list(range(len(cities)))
+
+
+def test_memory_settings_read_as_spark_does():
+    from listinglake.operators.model import _memory_mb
+    assert [_memory_mb(v) for v in ("4g", "512m", "2048", "1t", "1536k")] == [4096, 512, 2048, 1048576, 1]
