@@ -131,8 +131,8 @@ def _without_overlaps(places: np.ndarray, after: np.ndarray) -> np.ndarray:
     return places[(np.arange(len(places)) - run_start) % 2 == 0]
 
 
-class WordCodec:
-    """Encodes and decodes with one vocabulary file of words that end in a mark.
+class WordEncoder:
+    """Encodes with one vocabulary file of words that end in a mark.
 
     The file's strings of special tokens are single tokens wherever they
     stand in a text. Other text is brought to Unicode's composed form and to
@@ -146,8 +146,6 @@ class WordCodec:
         if model.get("end_of_word_suffix") != END_OF_WORD:
             raise ValueError(f"{path} holds no vocabulary of words with an end mark")
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        strings = {i: s for s, i in [*model["vocab"].items(), *special.items()]}
-        self.strings = np.array([strings.get(i, "") for i in range(max(strings) + 1)], object)
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.table = PieceTable(PairIndexEncoder(model["vocab"], merges), keep_spaces=False,
                                 special=special, normalize=self.normalized)
@@ -158,15 +156,20 @@ class WordCodec:
         # Lower-casing a whole string gives a sigma at a word's end another form than a lone one.
         return text.lower() if "Σ" not in text else "".join(map(str.lower, text))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens' strings, joined by single blanks."""
-        return " ".join(self.strings[ids].tolist())
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker and vocabulary file."""
+    return WordEncoder(path)
 
-@lru_cache(maxsize=2)
-def word_codec(path: str) -> WordCodec:
-    """One codec per worker and vocabulary file."""
-    return WordCodec(path)
+
+@lru_cache(maxsize=1)
+def token_strings(path: str) -> np.ndarray:
+    """The string of each token id of a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    strings = {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return np.array([strings.get(i, "") for i in range(max(strings) + 1)], object)
 
 
 def encode_column(df: DataFrame, vocabulary: str, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -179,7 +182,7 @@ def encode_column(df: DataFrame, vocabulary: str, text: str = "text", into: str
     df = df.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = word_codec(vocabulary)
+        codec = word_encoder(vocabulary)
         for batch in batches:
             done = 0
             for ids, counts in codec.table.encode_texts(texts_of(batch, text)):
@@ -196,12 +199,12 @@ def decode_column(df: DataFrame, vocabulary: str, ids: str = "token_ids", into:
     df = df.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = word_codec(vocabulary)
+        strings = token_strings(vocabulary)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 column = part.column(ids)
-                decoded = pa.array([codec.decode(row.values.to_numpy()) if row.is_valid and len(row.values) else ""
+                decoded = pa.array([" ".join(strings[row.values.to_numpy()].tolist()) if row.is_valid else ""
                                     for row in column], pa.string())
                 yield append_column(part, into, decoded)
 

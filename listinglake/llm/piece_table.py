@@ -16,6 +16,9 @@ import numpy as np
 
 from listinglake.llm.word_arrays import SPACE, code_points, hash_spans, text_slices, token_starts
 
+# Characters whose new pieces are encoded together.
+GROUP_CHARS = 4_000_000
+
 # Encodes a list of pieces: all their ids in order, and the number of ids of each.
 EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
@@ -24,7 +27,7 @@ class PieceTable:
     """Ids of the pieces seen so far, held in flat arrays and found by hash."""
 
     def __init__(self, encode: EncodePieces, keep_spaces: bool, special: dict[str, int],
-                 normalize: Callable[[str], str] = str, max_pieces: int = 1_500_000):
+                 normalize: Callable[[str], str] = str, max_pieces: int = 400_000):
         """``special`` strings are single tokens wherever they stand; other text is normalized."""
         self.encode, self.keep_spaces, self.max_pieces = encode, keep_spaces, max_pieces
         self.special, self.normalize = special, normalize
@@ -55,7 +58,8 @@ class PieceTable:
     def encode_texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of the texts, all ids in order and the number of ids of each text."""
         if not any(map(self.special_pattern.search, texts)):
-            yield from self._encode_plain([self.normalize(t) for t in texts])
+            for first, last in text_slices(texts, GROUP_CHARS):
+                yield from self._encode_plain([self.normalize(t) for t in texts[first:last]])
             return
         parts = [self.special_pattern.split(t) for t in texts]
         plain = [self.normalize(p) for split in parts for p in split[::2]]
