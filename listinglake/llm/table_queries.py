@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listinglake.llm import bpe_codec, token_shards
+from listinglake.llm import bpe_codec, near_duplicates, phrase_index, token_shards
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,14 @@ def document_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode all documents, with digests of their ids and decoded texts."""
     return bpe_codec.token_digests(_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near-duplicate documents and mark the one of each group that stays."""
+    return near_duplicates.duplicate_groups(_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find benchmark passages in the documents through a positional index of the corpus."""
+    return phrase_index.contamination(_table(spark, tables_dir, "documents"),
+                                      _table(spark, tables_dir, "benchmark")).drop("key")
