@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listinglake.llm import bpe_codec, near_duplicates, phrase_index, token_shards
+from listinglake.llm import (
+    bpe_codec, near_duplicates, phrase_index, quality_rules, random_shards, secret_scan, token_shards)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,19 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find benchmark passages in the documents through a positional index of the corpus."""
     return phrase_index.contamination(_table(spark, tables_dir, "documents"),
                                       _table(spark, tables_dir, "benchmark")).drop("key")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passwords, keys and tokens in the documents."""
+    return secret_scan.secret_report(_table(spark, tables_dir, "documents"))
+
+
+def shuffled_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the documents in random order as shards and report what each holds."""
+    return random_shards.shard_report(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge the documents by fixed limits and by rules learned from the quality labels."""
+    return quality_rules.quality_verdicts(_table(spark, tables_dir, "documents"),
+                                          _table(spark, tables_dir, "labels")).drop("text_hash")
