@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.llm import (
-    bpe_codec, near_duplicates, phrase_index, quality_rules, random_shards, secret_scan, token_shards)
+    bpe_codec, host_reputation, language_spans, near_duplicates, phrase_index, quality_rules, random_shards,
+    secret_scan, token_shards)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge the documents by fixed limits and by rules learned from the quality labels."""
     return quality_rules.quality_verdicts(_table(spark, tables_dir, "documents"),
                                           _table(spark, tables_dir, "labels")).drop("text_hash")
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by url rules and host reputation."""
+    return host_reputation.judge_urls(*(_table(spark, tables_dir, t) for t in ("pages", "documents", "labels")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document."""
+    return language_spans.document_languages(_table(spark, tables_dir, "documents"))
