@@ -67,7 +67,7 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     return shown.join(judged, "passage").select("host", "good")
 
 
-def _shrink(units: DataFrame, unit: str, above: DataFrame, parent: str) -> DataFrame:
+def _shrink(units: DataFrame, above: DataFrame, parent: str) -> DataFrame:
     """Posterior of each unit's share of good pages, with its parent's mean as prior mean.
 
     The prior's weight comes from how far the units' counts scatter around
@@ -96,9 +96,9 @@ def host_reputations(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     n, good = units.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
     sums = F.sum("n").alias("n"), F.sum("good").alias("good")
     level = units.select(F.lit("all").alias("all"), F.lit((good + 1) / (n + 2)).alias("mean")).limit(1)
-    level = _shrink(units.groupBy("suffix").agg(*sums).withColumn("all", F.lit("all")), "suffix", level, "all")
-    level = _shrink(units.groupBy("domain", "suffix").agg(*sums), "domain", level, "suffix")
-    return _shrink(units.select("host", "domain", "n", "good"), "host", level, "domain").select("host", "mean", "deviation")
+    level = _shrink(units.groupBy("suffix").agg(*sums).withColumn("all", F.lit("all")), level, "all")
+    level = _shrink(units.groupBy("domain", "suffix").agg(*sums), level, "suffix")
+    return _shrink(units.select("host", "domain", "n", "good"), level, "domain").select("host", "mean", "deviation")
 
 
 def judge_urls(pages: DataFrame, documents: DataFrame, labels: DataFrame, rules: dict[str, str] = URL_RULES,

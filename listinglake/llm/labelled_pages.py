@@ -47,4 +47,13 @@ LABELLED_PAGES = [_page(body) for body in [
     """<div data-main="1"><h1>Notes</h1><p>SENTENCES</p><p>SENTENCES</p><p>SHORT</p></div>
     <div data-main="0"><ul><li><a>One</a></li><li><a>Two</a></li><li><a>Three</a></li></ul></div>
     <form data-main="0"><p>SHORT</p></form><header data-main="0"><p>SENTENCES</p></header>""",
+    """<div data-main="0"><ul><li><a>Home</a></li><li><a>Tests</a></li></ul></div>
+    <div data-main="1"><h1>A tent for two</h1><div>SENTENCES</div><p>SENTENCES</p><h3>Weight</h3><p>SHORT</p>
+    <table><tr><th>Weight</th><td>SHORT</td></tr><tr><th>Height</th><td>Low</td></tr></table>
+    <ul><li>SENTENCES</li><li>SHORT</li></ul></div><div class="widget" data-main="0"><h4>More tests</h4><p>SHORT</p></div>
+    <div class="notice" data-main="0"><p>SENTENCES</p></div><footer data-main="0"><p>SHORT</p></footer>""",
+    """<div class="top nav" data-main="0"><a>Start</a></div><div class="story" data-main="1"><h2>Two bridges</h2>
+    <p>SENTENCES</p><p>SHORT</p><blockquote>SENTENCES</blockquote><ol><li>SENTENCES</li></ol></div>
+    <div class="promo" data-main="0"><h4>Read on</h4><p>SENTENCES</p></div>
+    <form class="signup newsletter" data-main="0"><p>SENTENCES</p></form>""",
 ]]

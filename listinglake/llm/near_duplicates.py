@@ -181,17 +181,21 @@ def duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT, mi
     links. ``component_id`` is its smallest ``doc_id`` and ``kept`` marks the
     document that has it. Texts without words are linked with nothing. A
     null ``doc_id`` is never kept unless its whole group has none.
-    Every input row gives a row; ``text_hash`` tells rows of one id apart.
+    Every input row gives a row with its ``key``; ``stays`` marks one key per
+    group, also where ids are missing.
     """
     sketches = materialize(sketch(documents))
     roots = connected_components(similar_links(documents, sketches, percent, miss, block))
-    classes = sketches.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("doc_id", "text_hash").alias("key")))
+    classes = sketches.where("n_shingles > 0").groupBy("node").agg(first.alias("least"), F.count("*").alias("size"))
     classes = classes.join(roots, "node", "left").where("size > 1 or root is not null").withColumn(
         "root", F.coalesce("root", "node"))
-    least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = classes.select("node", "root").join(least, "root").select("node", "component_id")
+    least = classes.groupBy("root").agg(F.min("least").alias("least"))
+    members = classes.select("node", "root").join(least, "root").select(
+        "node", F.col("least.doc_id").alias("component_id"), F.col("least.key").alias("keeper"))
+    key = F.xxhash64("doc_id", "text_hash")
     return join_small(sketches.drop("bands").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node"))),
                       members, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "text_hash")
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), key.alias("key"),
+        (key == F.coalesce("keeper", key)).alias("stays"))

@@ -116,10 +116,15 @@ def parse_page(html: str) -> Page:
     return page
 
 
-def features(block: Block) -> list[str]:
-    """What a block itself tells: its tag, the words of its names, and the kind and amount of its text."""
+def name_words(block: Block) -> set[str]:
     words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", block.names).lower())
-    found = ["tag " + block.tag, *{"name " + w.removesuffix("s") for w in words}]
+    return {w.removesuffix("s") for w in words}
+
+
+def features(block: Block, parent: Block) -> list[str]:
+    """What tells about a block: tag and names of it and its parent, and the kind and amount of its text."""
+    found = ["tag " + block.tag, "in " + parent.tag, *("name " + w for w in name_words(block)),
+             *("within " + w for w in name_words(parent))]
     if block.chars:
         found += [f"length {int(log1p(block.chars) / 1.5)}", f"links {min(3 * block.linked // block.chars, 3)}",
                   f"stops {min(block.stops, 3)}"]
@@ -127,7 +132,10 @@ def features(block: Block) -> list[str]:
 
 
 def labels_from_markup(page: Page) -> list[bool] | None:
-    """Which blocks lie in marked main text or else in a page's own main element; None if it has neither."""
+    """Which blocks lie in marked main text or else in a page's own main element; None if it has neither.
+
+    The blocks around main text count as main too, so that side parts never hold any.
+    """
     marked = any(b.mark for b in page.blocks)
     if not marked and not any(b.tag in MAIN_TAGS for b in page.blocks):
         return None
@@ -138,6 +146,8 @@ def labels_from_markup(page: Page) -> list[bool] | None:
             labels.append(block.mark == "1" if block.mark else inside)
         else:
             labels.append(block.tag not in SIDE_TAGS and (inside or block.tag in MAIN_TAGS))
+    for number in range(len(labels) - 1, 0, -1):
+        labels[page.blocks[number].parent] |= labels[number]
     return labels
 
 
@@ -149,14 +159,14 @@ class BlockModel:
     agreement: list[list[float]]
 
     @staticmethod
-    def fit(pages: list[Page], steps: int = 400, rate: float = 2.0, decay: float = 1e-3) -> BlockModel:
+    def fit(pages: list[Page], steps: int = 1500, rate: float = 2.0, decay: float = 1e-4) -> BlockModel:
         """Logistic weights by gradient descent; potentials from the labels of parents and children."""
         rows, targets, pairs = [], [], np.ones((2, 2))
         for page in pages:
             if (labels := labels_from_markup(page)) is None:
                 continue
             for block, label in zip(page.blocks[1:], labels[1:]):
-                rows.append(features(block))
+                rows.append(features(block, page.blocks[block.parent]))
                 targets.append(label)
                 pairs[int(labels[block.parent]), int(label)] += 1
         # Equal blocks occur very often; each kind counts once with its number.
@@ -166,8 +176,7 @@ class BlockModel:
         for k, (row, _) in enumerate(kinds):
             matrix[k, [names[n] for n in row]] = 1
         wanted = np.array([t for _, t in kinds], float)
-        counts = np.sqrt(np.array(list(kinds.values()), float))
-        counts /= counts.sum()
+        counts = np.array(list(kinds.values()), float) / len(rows)
         weights = np.zeros(len(names))
         for _ in range(steps):
             guess = 1 / (1 + np.exp(-np.clip(matrix @ weights, -30, 30)))
@@ -179,8 +188,9 @@ class BlockModel:
     def marginals(self, page: Page) -> list[float]:
         """Each block's probability of being main text, by messages up and down the tree."""
         (p00, p01), (p10, p11) = self.agreement
-        odds = [np.exp(np.clip(sum(self.weights.get(f, 0.0) for f in features(b)), -30, 30)).item() for b in page.blocks]
-        odds[0] = 1.0
+        odds = [np.exp(np.clip(sum(self.weights.get(f, 0.0) for f in features(b, page.blocks[b.parent])), -30, 30)).item()
+                for b in page.blocks]
+        odds[0] = 1e6  # the page itself is around its main text
         below = list(odds)  # odds from a block and everything under it
         up = [1.0] * len(odds)
         for k in range(len(odds) - 1, 0, -1):
@@ -210,7 +220,9 @@ def fit_on_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BlockMod
     share = sample_pages / max(pages.count(), 1)
     chosen = F.pmod(F.xxhash64(F.lit("sample"), "html"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
     sample = [r.html for r in pages.where(chosen).select("html").limit(2 * sample_pages).collect()]
-    return BlockModel.fit([parse_page(html) for html in [*LABELLED_PAGES, *sample]])
+    # Both sources weigh about the same, however many pages the sample has.
+    times = 1 + len(sample) // len(LABELLED_PAGES)
+    return BlockModel.fit([parse_page(html) for html in LABELLED_PAGES] * times + [parse_page(html) for html in sample])
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel, into: str = "text") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrow_rows import texts_of
+from listinglake.llm.row_keys import row_key
 from listinglake.llm.word_arrays import code_points, hash_spans, text_slices, word_spans
 from listinglake.session import new_work_folder
 
@@ -218,7 +219,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     gives a row; ``key`` is the hash of its ``doc_id`` and text.
     """
     folder = new_work_folder(documents.sparkSession, "phrase-index")
-    write_index(documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text"), folder)
+    write_index(documents.select(row_key().alias("key"), "doc_id", "text"), folder)
     return find_passages(documents.sparkSession, folder, benchmark, window, near).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),

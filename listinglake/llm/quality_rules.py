@@ -183,4 +183,5 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     judged = features.withColumn("rejected_by", rejecting_rule(rules))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by", "text_hash")
+        (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by",
+        F.xxhash64("doc_id", "text_hash").alias("key"))

@@ -17,7 +17,8 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.operators.joins import join_small, materialize
+from listinglake.llm.row_keys import row_key
+from listinglake.operators.joins import join_small
 
 BLOCK_DOCUMENTS = 4096
 SPANS = "array<struct<start:bigint,rank:int,end:bigint>>"
@@ -144,13 +145,13 @@ def find_secrets(documents: DataFrame, rules: list[SecretRule] = RULES) -> DataF
     value is too short are dropped. A null text has none. Rows of the same
     id and text share their index entry and each keep their result.
     """
-    keyed = documents.withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = documents.drop("secrets").select(F.struct("*").alias("row"), "text", row_key().alias("key"))
     marked = join_small(keyed, candidates(keyed.select("key", "text"), rules), "key", "left")
     text = F.coalesce("text", F.lit(""))
     spans = [_spans(text, rule, rank) if not trigram_query(rule.pattern) else
              F.when(F.array_contains("kinds", rule.kind), _spans(text, rule, rank)).otherwise(F.array().cast(SPANS))
              for rank, rule in enumerate(rules)]
-    return marked.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("key", "kinds")
+    return marked.withColumn("secrets", F.sort_array(F.concat(*spans))).select("row.*", "secrets")
 
 
 def secret_report(documents: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.llm import (
-    bpe_codec, host_reputation, language_spans, near_duplicates, phrase_index, quality_rules, random_shards,
-    secret_scan, token_shards)
+    bpe_codec, host_reputation, language_spans, near_duplicates, page_text, phrase_index, quality_rules,
+    random_shards, secret_scan, token_shards)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def document_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near-duplicate documents and mark the one of each group that stays."""
-    return near_duplicates.duplicate_groups(_table(spark, tables_dir, "documents")).drop("text_hash")
+    return near_duplicates.duplicate_groups(_table(spark, tables_dir, "documents")).drop("key", "stays")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def shuffled_document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge the documents by fixed limits and by rules learned from the quality labels."""
     return quality_rules.quality_verdicts(_table(spark, tables_dir, "documents"),
-                                          _table(spark, tables_dir, "labels")).drop("text_hash")
+                                          _table(spark, tables_dir, "labels")).drop("key")
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the language of every document."""
     return language_spans.document_languages(_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return page_text.page_texts(_table(spark, tables_dir, "pages"))
