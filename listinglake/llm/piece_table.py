@@ -17,7 +17,7 @@ import numpy as np
 from listinglake.llm.word_arrays import SPACE, code_points, hash_spans, text_slices, token_starts
 
 # Characters whose new pieces are encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
 
 # Encodes a list of pieces: all their ids in order, and the number of ids of each.
 EncodePieces = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -27,7 +27,7 @@ class PieceTable:
     """Ids of the pieces seen so far, held in flat arrays and found by hash."""
 
     def __init__(self, encode: EncodePieces, keep_spaces: bool, special: dict[str, int],
-                 normalize: Callable[[str], str] = str, max_pieces: int = 400_000):
+                 normalize: Callable[[str], str] = str, max_pieces: int = 200_000):
         """``special`` strings are single tokens wherever they stand; other text is normalized."""
         self.encode, self.keep_spaces, self.max_pieces = encode, keep_spaces, max_pieces
         self.special, self.normalize = special, normalize
