@@ -41,6 +41,8 @@ PROPERTY_TYPE_SLUGS = [
 OTHER_PROPERTY_TYPE = "Khác"
 
 _WRAPPED = "map<string, map<string, string>>"
+# JSON strings have double quotes; the reader would accept single ones too.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 # Non-finite numbers are re-rendered by the JSON reader as quoted text.
 _NON_FINITE = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity",
                '"+Infinity"': "+Infinity"}
@@ -60,7 +62,7 @@ def parse_object(text: Column) -> Column:
     JSON text; a bare ``NaN`` is accepted and read as ``NaN``.
     """
     wrapped = F.concat(F.lit('{"v": '), text, F.lit(', "end": {}}'))
-    parsed = F.from_json(wrapped, _WRAPPED)
+    parsed = F.from_json(wrapped, _WRAPPED, STRICT_JSON)
     whole = (F.size(parsed) == 2) & F.map_contains_key(parsed, F.lit("end"))
     return F.when(whole, F.try_element_at(parsed, F.lit("v")))
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from listinglake.functions.labels import now_utc
 from listinglake.operators import anomalies, market, model, reports
 from listinglake.operators.clean import clean_listings, pending_rows, quality_gate
+from listinglake.operators.joins import materialize
 from listinglake.operators.merge import upsert
 from listinglake.schemas import FEATURES, MARKET, SILVER_COLUMNS, TRENDS
-from listinglake.sources.documents import cap_records, encode_messages, skip_ingested
+from listinglake.sources.documents import cap_records, encode_messages, skip_ingested, skipped_count
 from listinglake.sources.tables import LayerStore
 from listinglake.sources.topic import publish_messages
 from listinglake.streaming.bronze_landing import LandingReport, drain_to_bronze
@@ -47,11 +48,10 @@ def ingest(docs: DataFrame, bronze: DataFrame, topic_path: str | None, cap: int
     and published counts.
     """
     new = skip_ingested(docs, bronze, skip)
-    chosen = encode_messages(cap_records(new, cap))
+    # Stored once, so that what is returned is what was published.
+    chosen = materialize(encode_messages(cap_records(new, cap)))
     publish_messages(chosen, topic_path, partitions=partitions, format=format, options=options)
-    read = docs.count()
-    fresh = new.count()
-    report = JobReport(counts={"read": read, "skipped": read - fresh, "published": min(fresh, cap) if cap else fresh})
+    report = JobReport(counts={"read": docs.count(), "skipped": skipped_count(docs, new), "published": chosen.count()})
     return chosen, report
 
 
@@ -93,8 +93,8 @@ def refresh_silver(store: LayerStore, run_ts: _dt.datetime | None = None,
     return report
 
 
-def merged_features(store: LayerStore, gated: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    fresh = market.listing_features(gated, run_ts=run_ts)
+def merged_features(store: LayerStore, gated: DataFrame, run_ts: _dt.datetime, min_score: float = 0.6) -> DataFrame:
+    fresh = market.listing_features(gated, min_score, run_ts=run_ts)
     return upsert(store.read("features"), fresh, ["id"], FEATURE_MEASURES, "processed_at", FEATURES, run_ts)
 
 
@@ -117,7 +117,7 @@ def refresh_gold(store: LayerStore, run_ts: _dt.datetime | None = None, min_scor
     run_ts = run_ts or now_utc()
     gated = quality_gate(store.read("silver"), min_score).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.rewrite("features", merged_features(store, gated, run_ts))
+        store.rewrite("features", merged_features(store, gated, run_ts, min_score))
         store.rewrite("market_analytics", merged_market(store, gated, run_ts))
         store.rewrite("price_trends", merged_trends(store, gated, run_ts))
     finally:
@@ -146,9 +146,10 @@ def fit_and_score(features: DataFrame, min_rows: int = model.MIN_TRAINING_ROWS,
         return ModelRun(None, None, None, JobReport(counts={"training_rows": total, "trained": 0}))
     encoders = model.fit_label_encoders(rows)
     split = model.split_train_test(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    forest.setdefault("partitions", model.training_partitions(features.sparkSession, total))
+    forest.setdefault("partitions", model.training_partitions(total))
     fitted = model.train_price_model(split.where(F.col("split") == "train"), encoders, **forest)
-    scored = model.predict_prices(fitted, split)
+    # The forest runs once; metrics and stored predictions both read its results.
+    scored = model.predict_prices(fitted, split).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = model.regression_metrics(scored)
     return ModelRun(metrics, fitted, scored, JobReport(counts={"training_rows": total, "trained": 1}))
 
@@ -188,18 +189,26 @@ def detect_alerts(store: LayerStore, run_ts: _dt.datetime | None = None) -> JobR
 
 def refresh_all(spark: SparkSession, store: LayerStore, docs: DataFrame | None = None,
                 topic_path: str | None = None, skip_ingestion: bool = False,
-                topic_glob: str | None = None, **forest) -> dict:
+                topic_glob: str | None = None, posted_date_key: str | None = None, cap: int | None = 10000,
+                timeout: float = 60.0, replay: bool = False, format: str = "parquet",
+                write_options: dict | None = None, read_options: dict | None = None, **forest) -> dict:
     """Ingest, land, clean, aggregate and score in order; the transform-only
-    form (``skip_ingestion``) runs the last three."""
+    form (``skip_ingestion``) runs the last three.
+
+    ``posted_date_key`` names the document key with the posting date, which
+    monthly trends need. ``format`` and the options reach the topic's writer
+    and reader, for example ``kafka`` with its ``kafka.*`` options.
+    """
     from listinglake.sources.topic import read_topic_stream
 
     run_ts = now_utc()
     out = {}
     if not skip_ingestion:
-        _, out["ingest"] = ingest(docs, store.read("bronze"), topic_path)
-        out["bronze"], _ = load_bronze(store, read_topic_stream(spark, topic_path, file_glob=topic_glob),
-                                       run_ts=run_ts)
-    out["silver"] = refresh_silver(store, run_ts)
+        _, out["ingest"] = ingest(docs, store.read("bronze"), topic_path, cap=cap, format=format,
+                                  options=write_options)
+        out["bronze"], _ = load_bronze(store, read_topic_stream(spark, topic_path, format, read_options, topic_glob),
+                                       replay=replay, timeout=timeout, run_ts=run_ts)
+    out["silver"] = refresh_silver(store, run_ts, posted_date_key)
     out["gold"] = refresh_gold(store, run_ts)
     out["model"] = score_listings(store, run_ts, **forest).report
     return out

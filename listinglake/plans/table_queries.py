@@ -11,6 +11,8 @@ store reads the given tables in place and never changes them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from listinglake.sources import documents, topic
 from listinglake.sources.tables import LayerStore, read_parquet
 from listinglake.streaming.bronze_landing import drain_to_bronze
 
+LOG = logging.getLogger(__name__)
+
 TABLES = {
     "listing_docs": DOCUMENTS, "bronze_listings": BRONZE, "silver_listings": SILVER,
     "gold_features": FEATURES, "gold_market": MARKET, "gold_trends": TRENDS, "alert_log": ALERTS,
@@ -101,7 +105,9 @@ def pending_count(spark, d):
 
 def skip_ingested(spark, d):
     docs = table(spark, d, "listing_docs").select("doc_id", "doc")
-    return documents.skip_ingested(docs, bronze(spark, d))
+    new = documents.skip_ingested(docs, bronze(spark, d))
+    LOG.info("documents skipped as already ingested: %d", documents.skipped_count(docs, new))
+    return new
 
 
 def cap_records(spark, d):
@@ -154,7 +160,8 @@ def conform_bronze_rows(spark, d):
 
 def land_topic_to_bronze(spark, d):
     store = store_over(spark, d, "bronze")
-    drain_to_bronze(store, topic_stream(spark, d))
+    _, stats = jobs.load_bronze(store, topic_stream(spark, d))
+    LOG.info("bronze after landing: %s", stats.first().asDict())
     return store.read("bronze")
 
 

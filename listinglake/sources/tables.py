@@ -21,8 +21,9 @@ retention policy. One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +63,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+# Folder of rows whose version is NULL; escaped version names never contain a blank.
+_NO_VERSION = "no version"
+
+
 class LayerStore:
     """The layer tables kept under one root folder, one sub-folder per table."""
 
@@ -135,7 +140,8 @@ class LayerStore:
             if status.isDirectory() and folder.startswith(prefix):
                 sub = f"{name}/{folder}"
                 if self._commits(sub):
-                    found[_unescape(folder[len(prefix):])] = sub
+                    value = folder[len(prefix):]
+                    found[None if value == _NO_VERSION else _unescape(value)] = sub
         return found
 
     def _read_versioned(self, name: str) -> DataFrame:
@@ -145,7 +151,8 @@ class LayerStore:
         initial = self.initial.get(name)
         if initial and path_exists(self.spark, initial):
             parts.append(self.spark.read.schema(schema).parquet(initial)
-                         .where(~F.coalesce(F.col(column).isin(list(versions)), F.lit(False))))
+                         .where(~reduce(Column.__or__, (F.col(column).eqNullSafe(F.lit(v)) for v in versions),
+                                        F.lit(False))))
         for sub in versions.values():
             parts.append(self.spark.read.schema(schema).parquet(*self.live_paths(sub)))
         if not parts:
@@ -174,7 +181,7 @@ class LayerStore:
         if name in self.versioned:
             for value in self._values(name, df):
                 sub = self._version_table(name, value)
-                self._write(sub, df.where(F.col(self.versioned[name]) == value), "delta")
+                self._write(sub, df.where(F.col(self.versioned[name]).eqNullSafe(F.lit(value))), "delta")
             return
         if not self.exists(name):
             self._write(name, df, "base")
@@ -193,8 +200,8 @@ class LayerStore:
             if initial and path_exists(self.spark, initial):
                 current |= set(self._values(name, self.spark.read.schema(self.schemas[name]).parquet(initial)))
             new_values = self._values(name, df)
-            for value in sorted(current | set(new_values)):
-                rows = df.where(F.col(self.versioned[name]) == value) if value in new_values else df.limit(0)
+            for value in current | set(new_values):
+                rows = df.where(F.col(self.versioned[name]).eqNullSafe(F.lit(value))) if value in new_values else df.limit(0)
                 self._write(self._version_table(name, value), rows, "base")
             return
         self._write(name, df, "base")
@@ -202,10 +209,10 @@ class LayerStore:
     def _values(self, name: str, df: DataFrame) -> list:
         """Distinct version values of ``df`` (a handful of model versions)."""
         column = self.versioned[name]
-        return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
+        return [r[0] for r in df.select(column).distinct().collect()]
 
     def _version_table(self, name: str, value) -> str:
-        return f"{name}/{self.versioned[name]}={_escape(str(value))}"
+        return f"{name}/{self.versioned[name]}={_NO_VERSION if value is None else _escape(str(value))}"
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Store ``df`` as the table's initial contents."""

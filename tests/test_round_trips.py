@@ -18,7 +18,7 @@ def test_encoded_messages_round_trip_to_the_documents(spark, sf001):
     checked = 0
     for doc_id, text in docs.items():
         try:
-            original = json.loads(text, parse_constant=lambda c: c)
+            original = json.loads(text, parse_constant=lambda c: ("bare", c))
         except ValueError:
             assert encoded[doc_id] == text
             continue
@@ -26,7 +26,7 @@ def test_encoded_messages_round_trip_to_the_documents(spark, sf001):
             assert encoded[doc_id] == text
             continue
         expected = dict(original, _id=doc_id)
-        assert json.loads(encoded[doc_id]) == expected
+        assert json.loads(encoded[doc_id], parse_constant=lambda c: ("bare", c)) == expected
         checked += 1
     assert checked > 0.9 * len(docs)
 
