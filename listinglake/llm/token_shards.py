@@ -124,7 +124,7 @@ def _byte_table(path: str) -> tuple[PieceTable, int]:
 
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     bits = max(1, (tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
-    return PieceTable(encode, keep_spaces=True, special=special), bits
+    return PieceTable(encode, keep_spaces=True, special=special, max_pieces=1_000_000), bits
 
 
 SHARD_SCHEMA = ("part int, number int, first_token long, doc_ids array<long>, lengths array<int>,"
