@@ -17,49 +17,47 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.labels import area_category, is_high_value, price_category, run_timestamp
 from listinglake.operators.clean import listing_id, quality_gate
+from listinglake.operators.percentiles import exact_percentiles
 from listinglake.schemas import SILVER_COLUMNS
 
 UNKNOWN = "Unknown"
 # Quartile fallbacks (VND) used when there is no gated price or a quartile is 0.
 QUARTILE_FALLBACKS = (1e9, 3e9, 7e9)
-QUARTILES = (0.25, 0.5, 0.75)
-# Order in which ties on the best row are broken after score and processing time.
-_TIEBREAK = [c for c in SILVER_COLUMNS if c not in ("id", "data_quality_score", "processed_at")]
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+MARKET_KEYS = ["city", "district", "property_type"]
+# Silver columns that listing features are made from.
+FEATURE_SOURCES = ["id", "price", "area", "bedrooms", "bathrooms", "city", "district", "latitude", "longitude"]
 
 
-def best_per_id(gated: DataFrame) -> DataFrame:
+def best_per_id(gated: DataFrame, columns: list[str] = SILVER_COLUMNS) -> DataFrame:
     """Each id's single best row: highest score, then latest ``processed_at``.
 
     A NULL id reads as ``unknown``. Remaining ties are broken by the other
-    columns so the choice is total and repeatable. Implemented as a ``max``
+    ``columns`` so the choice is total and repeatable; columns not asked for
+    are never read. Implemented as a ``max``
     over a struct, which is combined map-side, so an id repeated millions
     of times never lands whole in one task.
     """
-    ranked = F.struct(F.col("data_quality_score"), F.col("processed_at"),
-                      *[F.col(c) for c in _TIEBREAK])
+    order = ["data_quality_score", "processed_at"]
+    ranked = F.struct(*order, *[c for c in columns if c not in ("id", *order)])
     best = (gated.withColumn("id", listing_id(F.col("id")))
             .groupBy("id").agg(F.max(ranked).alias("_best")))
-    return best.select("id", *[F.col(f"_best.{c}").alias(c) for c in SILVER_COLUMNS if c != "id"]) \
-        .select(*SILVER_COLUMNS)
+    return best.select(*[F.col(c if c == "id" else f"_best.{c}").alias(c) for c in columns])
 
 
 def price_quartiles(gated: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """One row ``p25, p50, p75`` of the gated prices, repeats counted.
 
-    ``exact`` uses interpolated percentiles (values are counted map-side, so
-    the buffer grows with the number of distinct prices, not rows).
-    Otherwise ``percentile_approx`` with relative rank error ``1/accuracy``.
+    ``exact`` gives interpolated percentiles. Otherwise ``percentile_approx`` with relative rank error ``1/accuracy``.
     A NULL or zero quartile falls back to 1e9, 3e9 and 7e9.
     """
     if exact:
-        values = F.percentile(F.col("price"), list(QUARTILES))
+        found = exact_percentiles(gated, [], F.col("price"), QUARTILES)
     else:
-        values = F.percentile_approx(F.col("price"), list(QUARTILES), accuracy)
-    agg = gated.agg(values.alias("_q"))
-    return agg.select(*[
-        F.coalesce(F.nullif(F.col("_q")[i], F.lit(0.0)), F.lit(fallback)).alias(name)
-        for i, (name, fallback) in enumerate(zip(("p25", "p50", "p75"), QUARTILE_FALLBACKS))
-    ])
+        values = gated.agg(F.percentile_approx(F.col("price"), list(QUARTILES.values()), accuracy).alias("_q"))
+        found = values.select(*[F.col("_q")[i].alias(name) for i, name in enumerate(QUARTILES)])
+    return found.select(*[F.coalesce(F.nullif(F.col(name), F.lit(0.0)), F.lit(fallback)).alias(name)
+                          for name, fallback in zip(QUARTILES, QUARTILE_FALLBACKS)])
 
 
 def quartile_columns(quartiles: DataFrame) -> tuple[Column, Column, Column]:
@@ -112,7 +110,7 @@ def listing_features(silver: DataFrame, min_score: float = 0.6, run_ts: _dt.date
     """
     gated = quality_gate(silver, min_score)
     p25, p50, p75 = quartile_columns(price_quartiles(gated, exact=exact_quartiles))
-    best = derived_measures(best_per_id(gated))
+    best = derived_measures(best_per_id(gated, FEATURE_SOURCES))
     price = F.col("price")
     return best.select(
         "id", "price", "price_per_sqm", "area", "bedrooms", "bathrooms", "rooms_total",
@@ -134,20 +132,24 @@ def market_analytics(gated: DataFrame) -> DataFrame:
     The median is the exact interpolated 50th percentile.
     """
     per_sqm = price_per_sqm(F.col("price"), F.col("area"))
-    return (gated.groupBy(_group_key("city"), _group_key("district"), _group_key("property_type"))
+    keyed = gated.select(*map(_group_key, MARKET_KEYS), "price", "area", "bedrooms")
+    medians = exact_percentiles(keyed, MARKET_KEYS, F.col("price"), {"median_price": 0.5})
+    return (keyed.groupBy(*MARKET_KEYS)
             .agg(F.avg("price").alias("avg_price"),
-                 F.percentile(F.col("price"), 0.5).alias("median_price"),
                  F.min("price").alias("min_price"),
                  F.max("price").alias("max_price"),
                  F.avg(per_sqm).alias("avg_price_per_sqm"),
                  F.count(F.lit(1)).alias("total_listings"),
                  F.avg("area").alias("avg_area"),
-                 F.avg("bedrooms").alias("avg_bedrooms")))
+                 F.avg("bedrooms").alias("avg_bedrooms"))
+            .join(medians, MARKET_KEYS, "left")
+            .select(*MARKET_KEYS, "avg_price", "median_price", "min_price", "max_price", "avg_price_per_sqm",
+                    "total_listings", "avg_area", "avg_bedrooms"))
 
 
 def approx_market_medians(gated: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median price per market group, rank error about ``1/accuracy``."""
-    return (gated.groupBy(_group_key("city"), _group_key("district"), _group_key("property_type"))
+    return (gated.groupBy(*map(_group_key, MARKET_KEYS))
             .agg(F.count(F.lit(1)).alias("total_listings"),
                  F.percentile_approx(F.col("price"), 0.5, accuracy).alias("median_price")))
 

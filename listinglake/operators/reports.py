@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.labels import PRICE_CATEGORIES, ordinal, quality_bucket
 from listinglake.operators.clean import pending_rows
+from listinglake.operators.percentiles import exact_percentiles
 
 FEATURE_VIEW_COLUMNS = ["id", "price", "price_per_sqm", "area", "bedrooms", "bathrooms", "rooms_total",
                         "city", "district", "latitude", "longitude", "is_high_value", "price_category",
@@ -128,7 +129,7 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
 def listing_price_changes(bronze: DataFrame) -> DataFrame:
     """Per landed listing id: landings, distinct versions, first and last stated price.
 
-    Landings are ordered by ingestion time, then topic partition and offset.
+    Versions are told apart by a hash of their text. Landings are ordered by ingestion time, then topic partition and offset.
     ``min_by``/``max_by`` combine map-side, so a listing re-posted millions
     of times is reduced in every task before the shuffle.
     """
@@ -136,12 +137,12 @@ def listing_price_changes(bronze: DataFrame) -> DataFrame:
 
     doc = parse_object(F.col("raw_data"))
     priced = bronze.select(
-        F.coalesce(F.col("id"), F.lit("unknown")).alias("id"), "raw_data",
+        F.coalesce(F.col("id"), F.lit("unknown")).alias("id"), F.xxhash64("raw_data").alias("version"),
         parse_price(field(doc, LISTING_KEYS["price_text"])).alias("price"),
         F.struct("ingested_at", "kafka_partition", "kafka_offset").alias("_order"))
     return (priced.groupBy("id")
             .agg(F.count(F.lit(1)).alias("landings"),
-                 F.count_distinct("raw_data").alias("versions"),
+                 F.count_distinct("version").alias("versions"),
                  F.min_by("price", "_order").alias("first_price"),
                  F.max_by("price", "_order").alias("last_price"))
             .withColumn("price_change", F.col("last_price") - F.col("first_price")))
@@ -187,10 +188,10 @@ def district_price_ranking(gated: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     per_sqm = F.when(F.col("area") > 0, F.try_divide(F.col("price"), F.col("area")))
-    districts = (gated.where(per_sqm.isNotNull())
-                 .groupBy(F.coalesce("city", F.lit("Unknown")).alias("city"),
-                          F.coalesce("district", F.lit("Unknown")).alias("district"))
-                 .agg(F.count(F.lit(1)).alias("listings"),
-                      F.percentile(per_sqm, 0.5).alias("median_price_per_sqm")))
+    keys = ["city", "district"]
+    measured = gated.where(per_sqm.isNotNull()).select(
+        *[F.coalesce(k, F.lit("Unknown")).alias(k) for k in keys], per_sqm.alias("per_sqm"))
+    medians = exact_percentiles(measured, keys, F.col("per_sqm"), {"median_price_per_sqm": 0.5})
+    districts = measured.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings")).join(medians, keys)
     order = Window.partitionBy("city").orderBy(F.col("median_price_per_sqm").desc(), F.col("district"))
     return districts.withColumn("rank", F.row_number().over(order).cast("int"))

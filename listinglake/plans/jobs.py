@@ -12,7 +12,7 @@ import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.functions.labels import now_utc
@@ -27,8 +27,8 @@ from listinglake.sources.topic import publish_messages
 from listinglake.streaming.bronze_landing import LandingReport, drain_to_bronze
 
 FEATURE_MEASURES = [c for c in FEATURES.fieldNames() if c not in ("id", "processed_at")]
-MARKET_KEYS = ["city", "district", "property_type"]
-MARKET_MEASURES = [c for c in MARKET.fieldNames() if c not in MARKET_KEYS + ["updated_at"]]
+GOLD_SOURCES = [*market.FEATURE_SOURCES, "property_type", "posted_date", "processed_at", "data_quality_score"]
+MARKET_MEASURES = [c for c in MARKET.fieldNames() if c not in market.MARKET_KEYS + ["updated_at"]]
 TREND_KEYS = ["city", "year_month"]
 TREND_MEASURES = ["avg_price", "avg_price_per_sqm", "listing_count"]
 
@@ -77,16 +77,15 @@ def refresh_silver(store: LayerStore, run_ts: _dt.datetime | None = None,
                    posted_date_key: str | None = None) -> JobReport:
     """Clean the bronze rows of ids not yet in silver, one row per new id, and append them."""
     run_ts = run_ts or now_utc()
-    pending = pending_rows(store.read("bronze"), store.read("silver")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        count = pending.count()
-        report = JobReport(counts={"pending": count})
-        if count == 0:
-            return report
-        cleaned = clean_listings(pending, run_ts, posted_date_key, keep_position=True)
-        store.append("silver", choose_new_rows(cleaned))
-    finally:
-        pending.unpersist()
+    pending = pending_rows(store.read("bronze"), store.read("silver"))
+    if pending.isEmpty():
+        return JobReport(counts={"pending": 0})
+    # Counted while they are cleaned, so the backlog is read once and never cached.
+    seen = Observation()
+    pending = pending.observe(seen, F.count(F.lit(1)).alias("pending"))
+    cleaned = clean_listings(pending, run_ts, posted_date_key, keep_position=True)
+    store.append("silver", choose_new_rows(cleaned))
+    report = JobReport(counts=dict(seen.get))
     silver = store.read("silver")
     report.tables["silver_stats"] = reports.silver_stats(silver).collect()
     report.tables["quality_distribution"] = reports.quality_distribution(silver).collect()
@@ -99,7 +98,7 @@ def merged_features(store: LayerStore, gated: DataFrame, run_ts: _dt.datetime, m
 
 
 def merged_market(store: LayerStore, gated: DataFrame, run_ts: _dt.datetime) -> DataFrame:
-    return upsert(store.read("market_analytics"), market.market_analytics(gated), MARKET_KEYS, MARKET_MEASURES,
+    return upsert(store.read("market_analytics"), market.market_analytics(gated), market.MARKET_KEYS, MARKET_MEASURES,
                   "updated_at", MARKET, run_ts)
 
 
@@ -112,10 +111,10 @@ def refresh_gold(store: LayerStore, run_ts: _dt.datetime | None = None, min_scor
     """Recompute features, market summaries and trends from silver and upsert all three.
 
     The gated silver rows feed four computations (quartiles, features,
-    market, trends) and are persisted once for them.
+    market, trends) and are persisted once for them, without the long texts.
     """
     run_ts = run_ts or now_utc()
-    gated = quality_gate(store.read("silver"), min_score).persist(StorageLevel.MEMORY_AND_DISK)
+    gated = quality_gate(store.read("silver"), min_score).select(*GOLD_SOURCES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.rewrite("features", merged_features(store, gated, run_ts, min_score))
         store.rewrite("market_analytics", merged_market(store, gated, run_ts))

@@ -6,7 +6,7 @@ quartiles AS (
 best AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT coalesce(id, 'unknown') AS id, * EXCLUDE (id),
-               row_number() OVER (PARTITION BY coalesce(id, 'unknown') ORDER BY data_quality_score DESC NULLS LAST, processed_at DESC NULLS LAST, property_type DESC NULLS LAST, price DESC NULLS LAST, area DESC NULLS LAST, bedrooms DESC NULLS LAST, bathrooms DESC NULLS LAST, location DESC NULLS LAST, city DESC NULLS LAST, district DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST, description DESC NULLS LAST, posted_date DESC NULLS LAST) AS rn
+               row_number() OVER (PARTITION BY coalesce(id, 'unknown') ORDER BY data_quality_score DESC NULLS LAST, processed_at DESC NULLS LAST, price DESC NULLS LAST, area DESC NULLS LAST, bedrooms DESC NULLS LAST, bathrooms DESC NULLS LAST, city DESC NULLS LAST, district DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
         FROM gated) r
     WHERE rn = 1
 )

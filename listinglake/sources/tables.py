@@ -1,38 +1,25 @@
-"""Layer tables on plain Parquet, with append, rewrite and version replace.
-
-Parquet has no ``MERGE`` or ``DELETE``, and rewriting a table while reading
-it fails. A layer table is therefore a folder of commits, each written by
-one Spark job to a fresh sub-folder and visible once Spark's ``_SUCCESS``
-marker is there:
-
-* ``<seq>-base-<id>``: the table's full contents as of that commit;
-* ``<seq>-delta-<id>``: rows appended on top of the latest base.
-
-Reading takes the latest base plus every later delta. An upsert
-computes the new contents from the current ones and writes them as a new
-base; earlier commits stay untouched, so a failed job never leaves a
-half-written table and readers always see whole commits. Tables keyed by
-a version column (predictions, importances) keep one such commit chain
-per value under ``<column>=<value>/``, so replacing one version writes
-only that version's rows. Pruning old commits is left to the operator's
-retention policy. One writer per table is assumed.
+"""Layer tables on plain Parquet: append, rewrite and replace one version.
+
+New rows are written in Spark's append mode. A table that is recomputed as a
+whole goes to a fresh snapshot folder, since Parquet cannot be rewritten
+while it is read; readers take the newest finished snapshot. Tables of model
+versions are partitioned by version, and replacing one overwrites only its
+partition. One writer per table is assumed, and old snapshots stay until the
+owner's retention policy removes them.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglake.schemas import LAYER_TABLES
 
-# Tables whose rows are replaced one value of a column at a time.
-VERSIONED_TABLES = {"price_predictions": "model_version", "feature_importance": "model_version"}
-
-_SUCCESS = "_SUCCESS"
+# Tables stored in one partition per value of a column.
+PARTITIONED_BY = {"price_predictions": "model_version", "feature_importance": "model_version"}
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -60,26 +47,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Scan Parquet at ``path`` with a declared schema; empty when nothing is stored."""
     if not path_exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-# Folder of rows whose version is NULL; escaped version names never contain a blank.
-_NO_VERSION = "no version"
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 class LayerStore:
     """The layer tables kept under one root folder, one sub-folder per table."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None,
-                 initial: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, initial: dict[str, str] | None = None):
         """``initial`` maps table names to existing Parquet paths that hold a
         table's contents until the store's first rewrite of it; they are
-        read in place, never copied or changed."""
+        read in place, never copied or changed by appends."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schemas = dict(LAYER_TABLES, **(schemas or {}))
         self.initial = dict(initial or {})
-        self.versioned = dict(VERSIONED_TABLES)
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -87,158 +67,48 @@ class LayerStore:
     def checkpoint_path(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def _commits(self, name: str) -> list[tuple[int, str, str]]:
-        fs, hpath = _fs_path(self.spark, self.table_path(name))
-        if not fs.exists(hpath):
-            return []
-        commits = []
-        for status in fs.listStatus(hpath):
-            if not status.isDirectory():
-                continue
-            folder = status.getPath().getName()
-            parts = folder.split("-", 2)
-            if len(parts) != 3 or parts[1] not in ("base", "delta") or not parts[0].isdigit():
-                continue
-            if not fs.exists(status.getPath().suffix("/" + _SUCCESS)):
-                continue
-            commits.append((int(parts[0]), parts[1], status.getPath().toString()))
-        return sorted(commits)
-
-    def live_paths(self, name: str) -> list[str]:
-        """Folders holding the table's current rows: the latest base and later deltas."""
-        commits = self._commits(name)
-        bases = [i for i, (_, kind, _) in enumerate(commits) if kind == "base"]
-        if bases:
-            return [path for _, _, path in commits[bases[-1]:]]
-        initial = self.initial.get(name)
-        head = [initial] if initial and path_exists(self.spark, initial) else []
-        return head + [path for _, _, path in commits]
-
-    def exists(self, name: str) -> bool:
-        return bool(self.live_paths(name))
+    def _snapshots(self, name: str) -> list[str]:
+        """Snapshot folders from old to new, unfinished ones included."""
+        fs, folder = _fs_path(self.spark, self.table_path(name))
+        found = fs.listStatus(folder) if fs.exists(folder) else []
+        return sorted(s.getPath().toString() for s in found if s.getPath().getName().startswith("snapshot-"))
+
+    def _current(self, name: str) -> str | None:
+        """The newest finished snapshot, if the table was ever written as a whole."""
+        finished = (s for s in reversed(self._snapshots(name)) if path_exists(self.spark, f"{s}/_SUCCESS"))
+        return next(finished, None)
+
+    def _writer(self, name: str, df: DataFrame, mode: str) -> DataFrameWriter:
+        writer = conform(df, LAYER_TABLES[name]).write.mode(mode)
+        return writer.partitionBy(PARTITIONED_BY[name]) if name in PARTITIONED_BY else writer
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema; empty when nothing is stored yet."""
-        schema = self.schemas[name]
-        if name in self.versioned:
-            return self._read_versioned(name)
-        paths = self.live_paths(name)
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _version_tables(self, name: str) -> dict[str, str]:
-        """Value -> sub-table name of each version stored separately."""
-        column = self.versioned[name]
-        fs, hpath = _fs_path(self.spark, self.table_path(name))
-        if not fs.exists(hpath):
-            return {}
-        prefix = f"{column}="
-        found = {}
-        for status in fs.listStatus(hpath):
-            folder = status.getPath().getName()
-            if status.isDirectory() and folder.startswith(prefix):
-                sub = f"{name}/{folder}"
-                if self._commits(sub):
-                    value = folder[len(prefix):]
-                    found[None if value == _NO_VERSION else _unescape(value)] = sub
-        return found
-
-    def _read_versioned(self, name: str) -> DataFrame:
-        schema, column = self.schemas[name], self.versioned[name]
-        versions = self._version_tables(name)
-        parts = []
-        initial = self.initial.get(name)
-        if initial and path_exists(self.spark, initial):
-            parts.append(self.spark.read.schema(schema).parquet(initial)
-                         .where(~reduce(Column.__or__, (F.col(column).eqNullSafe(F.lit(v)) for v in versions),
-                                        F.lit(False))))
-        for sub in versions.values():
-            parts.append(self.spark.read.schema(schema).parquet(*self.live_paths(sub)))
-        if not parts:
-            return empty_table(self.spark, schema)
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        return result
-
-    def _next_folder(self, name: str, kind: str) -> str:
-        commits = self._commits(name)
-        seq = commits[-1][0] + 1 if commits else 1
-        return f"{self.table_path(name)}/{seq:012d}-{kind}-{uuid.uuid4().hex}"
-
-    def _write(self, name: str, df: DataFrame, kind: str, partition_by: list[str] | None = None) -> str:
-        folder = self._next_folder(name, kind)
-        schema = self.schemas[name.split("/")[0]]
-        writer = conform(df, schema).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        return folder
+        current = self._current(name)
+        paths = [current] if current else [*filter(None, [self.initial.get(name)]), f"{self.table_path(name)}/added"]
+        return reduce(DataFrame.union, (read_parquet(self.spark, p, LAYER_TABLES[name]) for p in paths))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows; existing rows, duplicates included, stay as they are."""
-        if name in self.versioned:
-            for value in self._values(name, df):
-                sub = self._version_table(name, value)
-                self._write(sub, df.where(F.col(self.versioned[name]).eqNullSafe(F.lit(value))), "delta")
-            return
-        if not self.exists(name):
-            self._write(name, df, "base")
-        else:
-            self._write(name, df, "delta")
+        self._writer(name, df, "append").parquet(self._current(name) or f"{self.table_path(name)}/added")
 
     def rewrite(self, name: str, df: DataFrame) -> None:
-        """Make ``df`` (usually computed from the table itself) the table's contents.
-
-        ``df`` is written to a new commit folder before it becomes visible,
-        so reading the current table inside ``df`` is safe.
-        """
-        if name in self.versioned:
-            current = set(self._version_tables(name))
-            initial = self.initial.get(name)
-            if initial and path_exists(self.spark, initial):
-                current |= set(self._values(name, self.spark.read.schema(self.schemas[name]).parquet(initial)))
-            new_values = self._values(name, df)
-            for value in current | set(new_values):
-                rows = df.where(F.col(self.versioned[name]).eqNullSafe(F.lit(value))) if value in new_values else df.limit(0)
-                self._write(self._version_table(name, value), rows, "base")
-            return
-        self._write(name, df, "base")
-
-    def _values(self, name: str, df: DataFrame) -> list:
-        """Distinct version values of ``df`` (a handful of model versions)."""
-        column = self.versioned[name]
-        return [r[0] for r in df.select(column).distinct().collect()]
-
-    def _version_table(self, name: str, value) -> str:
-        return f"{name}/{self.versioned[name]}={_NO_VERSION if value is None else _escape(str(value))}"
-
-    def seed(self, name: str, df: DataFrame) -> None:
-        """Store ``df`` as the table's initial contents."""
-        self.rewrite(name, df)
+        """Make ``df`` (usually computed from the table itself) the table's contents."""
+        last = self._snapshots(name)[-1:]
+        number = int(last[0].rsplit("-", 1)[1]) + 1 if last else 0
+        self._writer(name, df, "errorifexists").parquet(f"{self.table_path(name)}/snapshot-{number:09d}")
 
     def replace_where(self, name: str, rows: DataFrame, column: str, value) -> None:
-        """Replace every row whose ``column`` equals ``value`` by ``rows``.
+        """Replace every row whose ``column`` equals ``value`` by ``rows``, which have that value too.
 
         Other rows are kept unchanged. With no new rows nothing is deleted.
         """
         if rows.isEmpty():
             return
-        if name in self.versioned and column == self.versioned[name]:
-            self._write(self._version_table(name, value), rows.where(F.col(column) == value), "base")
+        current = self._current(name)
+        if current and PARTITIONED_BY.get(name) == column:
+            self._writer(name, rows.where(F.col(column).eqNullSafe(F.lit(value))), "overwrite").option(
+                "partitionOverwriteMode", "dynamic").parquet(current)
             return
-        current = self.read(name)
-        kept = current.where(~F.col(column).eqNullSafe(F.lit(value)))
-        self.rewrite(name, kept.unionByName(conform(rows, self.schemas[name])))
-
-
-def _escape(value: str) -> str:
-    """A version value as a folder-name component (percent-encoded)."""
-    from urllib.parse import quote
-    return quote(value, safe="")
-
-
-def _unescape(text: str) -> str:
-    from urllib.parse import unquote
-    return unquote(text)
+        others = self.read(name).where(~F.col(column).eqNullSafe(F.lit(value)))
+        self.rewrite(name, others.union(conform(rows, LAYER_TABLES[name])))

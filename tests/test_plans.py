@@ -43,3 +43,5 @@ def test_scans_read_only_needed_columns_and_push_the_gate(spark, sf001):
     assert "description" not in read_schema and "location" not in read_schema
     pushed = plan.split("PushedFilters:")[1].split("\n")[0]
     assert "GreaterThan(price,0.0)" in pushed and "GreaterThanOrEqual(data_quality_score,0.6)" in pushed
+    features = formatted_plan(tq.listing_features(spark, sf001))
+    assert "description" not in features and "location" not in features
