@@ -73,8 +73,12 @@ def _unquote_non_finite(value: Column) -> Column:
 
 
 def field(doc: Column, key: str) -> Column:
-    """The value of ``key`` as text; NULL when absent or JSON ``null``."""
-    return _unquote_non_finite(F.try_element_at(doc, F.lit(key)))
+    """The value of ``key`` as text; NULL when absent or JSON ``null``.
+
+    For a key that the document states twice the last value counts.
+    """
+    keys, values = F.reverse(F.map_keys(doc)), F.reverse(F.map_values(doc))
+    return _unquote_non_finite(F.get(values, F.array_position(keys, F.lit(key)) - 1))
 
 
 def has_key(doc: Column, key: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions.labels import PRICE_CATEGORIES, ordinal, quality_bucket
-from listinglake.operators.clean import pending_rows
+from listinglake.operators.clean import listing_id, pending_rows
 from listinglake.operators.percentiles import exact_percentiles
 
 FEATURE_VIEW_COLUMNS = ["id", "price", "price_per_sqm", "area", "bedrooms", "bathrooms", "rooms_total",
@@ -195,3 +195,53 @@ def district_price_ranking(gated: DataFrame) -> DataFrame:
     districts = measured.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings")).join(medians, keys)
     order = Window.partitionBy("city").orderBy(F.col("median_price_per_sqm").desc(), F.col("district"))
     return districts.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def trace_listings(documents: DataFrame, messages: DataFrame, bronze: DataFrame, silver: DataFrame,
+                   features: DataFrame) -> DataFrame:
+    """Where every listing id occurs, and the first layer that lacks it.
+
+    ``messages`` are decoded topic messages; a NULL id counts as ``unknown``.
+    Each layer's rows are counted per id before they are shuffled, so a
+    heavily re-posted id costs no more than any other.
+    """
+    counts = ["_documents", "messages", "bronze_rows", "silver_rows", "_passing", "_features"]
+    one = F.lit(1)
+    passing = F.coalesce((F.col("data_quality_score") >= 0.6) & (F.col("price") > 0), F.lit(False)).cast("int")
+    layers = [
+        documents.select(F.col("doc_id").alias("id"), one.alias("_documents")),
+        messages.select("id", one.alias("messages")),
+        bronze.select("id", one.alias("bronze_rows")),
+        silver.select("id", one.alias("silver_rows"), passing.alias("_passing")),
+        features.select("id", one.alias("_features")),
+    ]
+    seen = layers[0]
+    for layer in layers[1:]:
+        seen = seen.unionByName(layer, allowMissingColumns=True)
+    per_id = (seen.groupBy(listing_id(F.col("id")).alias("id"))
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]))
+    missing = (F.when(F.col("messages") == 0, F.lit("topic")).when(F.col("bronze_rows") == 0, F.lit("bronze"))
+               .when(F.col("silver_rows") == 0, F.lit("silver")).when(F.col("_features") == 0, F.lit("features")))
+    return per_id.select("id", (F.col("_documents") > 0).alias("in_source"), "messages", "bronze_rows", "silver_rows",
+                         (F.col("_passing") > 0).alias("passes_gate"), (F.col("_features") > 0).alias("in_features"),
+                         missing.alias("missing_from"))
+
+
+def prediction_drift_by_city(predictions: DataFrame, features: DataFrame, old: str, new: str) -> DataFrame:
+    """Prediction errors of two model versions per city, each over its own predictions.
+
+    A prediction without a feature row or without a city counts under
+    ``Unknown``. ``mae_ratio`` above 1 means that the new version is worse.
+    """
+    cities = features.select("id", "city")
+    placed = (predictions.where(F.col("model_version").isin(old, new)).join(cities, "id", "left")
+              .withColumn("city", F.coalesce("city", F.lit("Unknown"))))
+    error, percent = F.col("prediction_error"), F.col("prediction_error_pct")
+    measures = {"count": lambda of: F.count_if(of), "mae": lambda of: F.avg(F.when(of, F.abs(error))),
+                "rmse": lambda of: F.sqrt(F.avg(F.when(of, error * error))),
+                "mape": lambda of: F.avg(F.when(of, F.abs(percent)))}
+    versions = {"old": F.col("model_version") == old, "new": F.col("model_version") == new}
+    return (placed.groupBy("city")
+            .agg(*[measure(of).alias(f"{version}_{name}") for name, measure in measures.items()
+                   for version, of in versions.items()])
+            .withColumn("mae_ratio", F.try_divide("new_mae", "old_mae")))

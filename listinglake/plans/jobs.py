@@ -20,6 +20,7 @@ from listinglake.operators import anomalies, market, model, reports
 from listinglake.operators.clean import clean_listings, pending_rows, quality_gate
 from listinglake.operators.joins import materialize
 from listinglake.operators.merge import upsert
+from listinglake.operators.versions import latest_landings
 from listinglake.schemas import FEATURES, MARKET, SILVER_COLUMNS, TRENDS
 from listinglake.sources.documents import cap_records, encode_messages, skip_ingested, skipped_count
 from listinglake.sources.tables import LayerStore
@@ -92,6 +93,18 @@ def refresh_silver(store: LayerStore, run_ts: _dt.datetime | None = None,
     return report
 
 
+def apply_edits(store: LayerStore, run_ts: _dt.datetime | None = None, posted_date_key: str | None = None) -> None:
+    """Give every landed listing its latest version in silver, in place of all its earlier rows.
+
+    Silver rows of ids that are not in bronze, NULL ids included, stay as they are.
+    """
+    latest = latest_landings(store.read("bronze"))
+    silver = store.read("silver")
+    edited = latest.select(F.col("id").alias("_edited_id"))
+    others = silver.join(edited, silver["id"] == edited["_edited_id"], "left_anti")
+    store.rewrite("silver", others.union(clean_listings(latest, run_ts or now_utc(), posted_date_key)))
+
+
 def merged_features(store: LayerStore, gated: DataFrame, run_ts: _dt.datetime, min_score: float = 0.6) -> DataFrame:
     fresh = market.listing_features(gated, min_score, run_ts=run_ts)
     return upsert(store.read("features"), fresh, ["id"], FEATURE_MEASURES, "processed_at", FEATURES, run_ts)
@@ -205,8 +218,9 @@ def refresh_all(spark: SparkSession, store: LayerStore, docs: DataFrame | None =
     if not skip_ingestion:
         _, out["ingest"] = ingest(docs, store.read("bronze"), topic_path, cap=cap, format=format,
                                   options=write_options)
-        out["bronze"], _ = load_bronze(store, read_topic_stream(spark, topic_path, format, read_options, topic_glob),
-                                       replay=replay, timeout=timeout, run_ts=run_ts)
+        stream = read_topic_stream(spark, topic_path, format, read_options, topic_glob)
+        out["bronze"], stats = load_bronze(store, stream, replay=replay, timeout=timeout, run_ts=run_ts)
+        out["bronze_stats"] = stats.collect()
     out["silver"] = refresh_silver(store, run_ts, posted_date_key)
     out["gold"] = refresh_gold(store, run_ts)
     out["model"] = score_listings(store, run_ts, **forest).report

@@ -3,7 +3,8 @@
 Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
 tables as ``<name>.parquet`` (``listing_docs``, ``listing_topic``,
 ``bronze_listings``, ``silver_listings``, ``gold_features``, ``gold_market``,
-``gold_trends``, ``alert_log``, ``prediction_log``, ``model_registry``), and
+``gold_trends``, ``alert_log``, ``prediction_log``, ``model_registry``,
+``province_names``), and
 returns a DataFrame over the whole tables. Queries that run a writing job
 work in a fresh layer store under the session's checkpoint folder; that
 store reads the given tables in place and never changes them.
@@ -16,21 +17,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.operators import anomalies, clean, market, model, reports
+from listinglake.operators import anomalies, cities, clean, comparables, market, model, reports, versions
 from listinglake.plans import jobs
-from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, REGISTRY, SILVER,
-                                 TRENDS)
+from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, PROVINCE_NAMES, REGISTRY,
+                                 SILVER, TIMED_TOPIC, TRENDS)
 from listinglake.session import new_work_folder
 from listinglake.sources import documents, topic
 from listinglake.sources.tables import LayerStore, read_parquet
 from listinglake.streaming.bronze_landing import drain_to_bronze
+from listinglake.streaming.listing_supply import daily_supply, follow_supply
 
 LOG = logging.getLogger(__name__)
 
 TABLES = {
     "listing_docs": DOCUMENTS, "bronze_listings": BRONZE, "silver_listings": SILVER,
     "gold_features": FEATURES, "gold_market": MARKET, "gold_trends": TRENDS, "alert_log": ALERTS,
-    "prediction_log": PREDICTIONS, "model_registry": REGISTRY,
+    "prediction_log": PREDICTIONS, "model_registry": REGISTRY, "province_names": PROVINCE_NAMES,
 }
 # Store table name -> stored table it starts from.
 STORE_TABLES = {
@@ -470,3 +472,49 @@ def score_listings(spark, d):
         return _empty(spark, "train_r2 double, test_r2 double, test_mae double, test_rmse double, "
                              "train_samples bigint, test_samples bigint")
     return run.metrics
+
+
+# Changes over time, and listings compared.
+
+def refresh_all(spark, d):
+    """The monthly trends left by a whole run over the source documents, from empty tables."""
+    store = LayerStore(spark, new_work_folder(spark, "layer-store"))
+    report = jobs.refresh_all(spark, store, table(spark, d, "listing_docs"), new_work_folder(spark, "topic"),
+                              posted_date_key=POSTED_DATE_KEY, cap=None, timeout=86_400.0)
+    for layer, statistics in report.items():
+        LOG.info("%s: %s", layer, statistics)
+    return store.read("price_trends")
+
+
+def apply_listing_edits(spark, d):
+    store = store_over(spark, d, "bronze", "silver")
+    jobs.apply_edits(store, posted_date_key=POSTED_DATE_KEY)
+    return store.read("silver")
+
+
+def listing_edit_history(spark, d):
+    return versions.edit_history(bronze(spark, d))
+
+
+def trace_listings(spark, d):
+    return reports.trace_listings(table(spark, d, "listing_docs"), decode_messages(spark, d), bronze(spark, d),
+                                  silver(spark, d), features(spark, d))
+
+
+def new_listing_supply(spark, d):
+    folder = new_work_folder(spark, "listing-supply")
+    stream = topic.read_topic_stream(spark, d, file_glob=f"{TOPIC_TABLE}.parquet", schema=TIMED_TOPIC)
+    follow_supply(stream, folder)
+    return daily_supply(spark, folder)
+
+
+def city_alias_report(spark, d):
+    return cities.city_aliases(bronze(spark, d), table(spark, d, "province_names"))
+
+
+def comparable_prices(spark, d):
+    return comparables.comparable_prices(features(spark, d))
+
+
+def prediction_drift_by_city(spark, d):
+    return reports.prediction_drift_by_city(table(spark, d, "prediction_log"), features(spark, d), "v0.9.0", "v1.0.0")

@@ -23,6 +23,8 @@ DOCUMENTS = _schema(("doc_id", S), ("doc", S), ("updated_at", TS))
 
 TOPIC = _schema(("value", BinaryType()), ("partition", I), ("offset", L))
 
+TIMED_TOPIC = _schema(*[(f.name, f.dataType) for f in TOPIC], ("timestamp", TS))
+
 TOPIC_RECORD = _schema(("partition", I), ("offset", L), ("key", BinaryType()), ("value", BinaryType()))
 
 BRONZE = _schema(("id", S), ("raw_data", S), ("ingested_at", TS), ("source", S),
@@ -63,6 +65,8 @@ ALERTS = _schema(("alert_id", S), ("property_id", S), ("anomaly_type", S),
                  ("description", S), ("severity", S), ("detected_at", TS),
                  ("is_resolved", B), ("resolved_at", TS))
 
+PROVINCE_NAMES = _schema(("name", S), ("province", S))
+
 QUARANTINE = _schema(("partition", I), ("offset", L), ("reason", S), ("value", BinaryType()))
 QUARANTINE_TABLE = "bronze_quarantine"
 
