@@ -40,9 +40,17 @@ BASE_RULES = [
     SecretRule("access", "AKIA[A-Z0-9]+", 0, 18),
     SecretRule("hex", "[0-9a-f]{16,}"),
 ]
+# A private key reaches from its first line to its END line. Without one, it goes on through its attributes and
+# all lines or long words of base64. Line breaks may be written as \n. Possessive repeats keep long keys off the stack.
+_GAP = r"""(?:[\s>#"',]|\\[nr])*+"""
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----|(?:"
+    + _GAP + r"(?:Proc-Type|DEK-Info):[^\r\n\\]*+|"
+    + _GAP + "[A-Za-z0-9+/]{32,}+={0,2}|"
+    + r"""["',]*+(?:[\r\n]|\\[nr])""" + _GAP + r"""[A-Za-z0-9+/]++={0,2}(?=[ \t]*+(?:[\r\n"',]|\\[nr]|$)))*+)""")
 # Formats in which well-known services issue keys.
 SERVICE_RULES = [
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host_token", "gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("cloud_api_key", "AIza[0-9A-Za-z_-]{35}"),
     SecretRule("chat_token", "xox[abps]-[0-9A-Za-z-]{10,}"),
