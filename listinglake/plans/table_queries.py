@@ -16,14 +16,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listinglake.operators import anomalies, cities, clean, comparables, market, model, reports, versions
 from listinglake.plans import jobs
 from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, PROVINCE_NAMES, REGISTRY,
-                                 SILVER, TIMED_TOPIC, TRENDS)
+                                 SILVER, TIMED_TOPIC, TOPIC, TRENDS)
 from listinglake.session import new_work_folder
 from listinglake.sources import documents, topic
-from listinglake.sources.tables import LayerStore, read_parquet
+from listinglake.sources.tables import LayerStore, is_folder, read_parquet
 from listinglake.streaming.bronze_landing import drain_to_bronze
 from listinglake.streaming.listing_supply import daily_supply, follow_supply
 
@@ -63,8 +64,15 @@ def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read_topic(spark, table_path(tables_dir, TOPIC_TABLE))
 
 
-def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic.read_topic_stream(spark, tables_dir, file_glob=f"{TOPIC_TABLE}.parquet")
+def topic_stream(spark: SparkSession, tables_dir: str, schema: StructType = TOPIC) -> DataFrame:
+    """The stored topic as a stream, be it a folder of part files or a single file.
+
+    A stream reads folders only, so a single file is picked by name from its parent.
+    """
+    path = table_path(tables_dir, TOPIC_TABLE)
+    if is_folder(spark, path):
+        return topic.read_topic_stream(spark, path, schema=schema)
+    return topic.read_topic_stream(spark, tables_dir, file_glob=f"{TOPIC_TABLE}.parquet", schema=schema)
 
 
 def bronze(spark, d):
@@ -503,8 +511,7 @@ def trace_listings(spark, d):
 
 def new_listing_supply(spark, d):
     folder = new_work_folder(spark, "listing-supply")
-    stream = topic.read_topic_stream(spark, d, file_glob=f"{TOPIC_TABLE}.parquet", schema=TIMED_TOPIC)
-    follow_supply(stream, folder)
+    follow_supply(topic_stream(spark, d, TIMED_TOPIC), folder)
     return daily_supply(spark, folder)
 
 

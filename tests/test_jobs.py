@@ -200,3 +200,13 @@ def test_versioned_table_over_an_initial_table(spark, sf001):
     assert [(r.id, r.model_version) for r in store.read("price_predictions").collect()] == [("z", "v0.9.0")]
     store.append("price_predictions", spark.createDataFrame([prediction("y", "v2", 1.0)], PREDICTIONS))
     assert sorted(r.id for r in store.read("price_predictions").collect()) == ["y", "z"]
+
+
+def test_streams_read_a_topic_stored_as_part_files(spark, sf001, tmp_path):
+    stored = spark.read.parquet(tq.table_path(sf001, tq.TOPIC_TABLE))
+    stored.limit(200).repartition(3).write.parquet(tq.table_path(str(tmp_path), tq.TOPIC_TABLE))
+    store = LayerStore(spark, str(tmp_path / "store"))
+    report = drain_to_bronze(store, tq.topic_stream(spark, str(tmp_path)))
+    assert report.landed + report.undecodable == tq.topic_messages(spark, str(tmp_path)).dropDuplicates(
+        ["partition", "offset"]).count() > 0
+    assert tq.new_listing_supply(spark, str(tmp_path)).count() > 0
