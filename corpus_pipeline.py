@@ -34,9 +34,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
+    """Drop documents that hold a full window of a benchmark passage.
+
+    Items shorter than a window can be common words, which clean documents hold too.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return without_rows(docs, phrase_index.contamination(docs, benchmark).where("contaminated"))
+    passages = benchmark.where(phrase_index.word_count("text") >= phrase_index.WINDOW_WORDS)
+    return without_rows(docs, phrase_index.contamination(docs, passages).where("contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrow_rows import texts_of
@@ -51,6 +51,11 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hash_spans(codes, starts, ends, fold_ascii_case=True), firsts
 
 
+def word_count(text: str) -> Column:
+    """Number of words in a text column, by the same rule as :func:`word_hashes`."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def write_index(documents: DataFrame, folder: str) -> None:
     """Index every word of every text; ``key`` and ``doc_id`` go along with each document."""
 

@@ -27,3 +27,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(rows) == [*range(60), 203]
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert rows[203].token_ids == coder.encode(words(903, 60) + " [secret] end", add_special_tokens=False).ids
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    items = [(1, "The"), (2, "one two three"), (3, "a b c d e f g h i"), (4, "É2 b c d e f g h i J"), (5, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["the end", "one, two, three", "a b c d e f g h i", "x É2 b c d-e f g h i j y", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 4]
