@@ -20,10 +20,12 @@ from pyspark.sql import types as T
 
 from listinglake.llm.arrow_rows import append_column, texts_of
 from listinglake.llm.word_arrays import LETTER, code_points, mixed, text_slices, unicode_classes, word_spans
+from listinglake.operators.joins import join_small, materialize
 
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 8.0
 SAMPLE_DOCUMENTS = 4000
+LEAST_PER_LANGUAGE = 100
 UNKNOWN = "und"
 # First and last code points of scripts; every other letter counts as script 0.
 SCRIPTS = {
@@ -181,12 +183,21 @@ def label_languages(documents: DataFrame, model: LanguageModel, penalty: float =
 
 
 def fit_on_sample(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit on about ``sample_documents`` whole texts, chosen by hash, and never more than twice as many."""
-    labelled = labelled.where("text is not null and lang is not null")
-    share = sample_documents / max(labelled.count(), 1)
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    return LanguageModel.fit([tuple(r) for r in labelled.where(chosen).select("text", "lang")
-                              .limit(2 * sample_documents).collect()])
+    """Fit on a sample of whole texts of every language, chosen by hash.
+
+    The languages share ``sample_documents`` equally, but each may have
+    ``LEAST_PER_LANGUAGE``. About that many texts of a language are used, all
+    if it has fewer, and always the one with the lowest hash, so that no
+    language is missed. Repeated rows count once.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id", "text"), 11)
+    labelled = labelled.where("text is not null and lang is not null").select("text", "lang", place.alias("place"))
+    languages = materialize(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("lowest")))
+    each = max(sample_documents // max(languages.count(), 1), LEAST_PER_LANGUAGE)
+    share = F.least(F.lit(each) / F.col("n"), F.lit(1.0))
+    last = F.greatest("lowest", (share * float(2 ** 53)).cast("long"))
+    chosen = join_small(labelled, languages.select("lang", last.alias("last")), "lang").where("place <= last")
+    return LanguageModel.fit([(r.text, r.lang) for r in chosen.dropDuplicates(["lang", "place"]).collect()])
 
 
 def document_languages(documents: DataFrame) -> DataFrame:

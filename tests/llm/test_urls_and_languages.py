@@ -59,6 +59,15 @@ def test_spans_of_a_mixed_text_and_held_out_documents(spark):
     assert language_spans.document_languages(frame.where("false")).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    common, rare = made_up_language("aeiklmn", 1), made_up_language("абвгдежз", 3)
+    rows = [(i, common(5), "aa") for i in range(3000)] + [(5000 + i, rare(5), f"r{i}") for i in range(3)]
+    rows += [(6000, "same text", "rr")] * 500 + [(7000, "x", None), (7001, None, "none")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_spans.fit_on_sample(frame, 40).languages == ["aa", "r0", "r1", "r2", "rr"]
+    assert language_spans.fit_on_sample(frame.where("false")).languages == []
+
+
 def test_best_path_equals_trying_every_path():
     draw = np.random.default_rng(4)
     firsts = np.array([0, 4, 4, 5, 10])
