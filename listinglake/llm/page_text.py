@@ -28,8 +28,9 @@ SAMPLE_PAGES = 400
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
                     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-# Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "button", "svg", "iframe", "object"}
+# Elements whose content is never text of the page: up to their end tag whatever it holds, or other elements.
+RAW_HIDDEN = {"script", "style", "title", "textarea", "iframe"}
+HIDDEN = {"noscript", "template", "select", "button", "svg", "object"}
 EMPTY = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -60,9 +61,52 @@ class Page:
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _markup(found: re.Match) -> tuple[str, str, str]:
+    """Slash of an end tag, name and attributes; a comment or declaration has no name."""
+    return found[1] or found[4] or "", (found[2] or found[5] or "").lower(), found[3] or found[6] or ""
+
+
+def _is_empty(tag: str, attributes: str, in_svg: bool) -> bool:
+    """Whether an element ends with its opening tag; a closing slash counts for objects and in drawings."""
+    return tag in EMPTY or attributes.endswith("/") and (in_svg or tag in ("svg", "object"))
+
+
+def _after_raw(html: str, tag: str, at: int) -> int:
+    last = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
+    return last.end() if last else len(html)
+
+
+def hidden_ends(html: str) -> dict[int, int]:
+    """Where hidden elements end that have an end tag of their own, by the end of their opening tag."""
+    ends, stack, opened, at = {}, [], Counter(), 0
+    lower = html.lower()
+    if not any("<" + tag in lower for tag in HIDDEN):
+        return ends
+    while found := MARKUP.search(html, at):
+        at = found.end()
+        ending, tag, attributes = _markup(found)
+        if ending:
+            while opened[tag]:
+                last, start = stack.pop()
+                opened[last] -= 1
+                if last == tag:
+                    if tag in HIDDEN:
+                        ends[start] = at
+                    break
+        elif not tag or _is_empty(tag, attributes, opened["svg"] > 0):
+            continue
+        elif tag in RAW_HIDDEN:
+            at = _after_raw(html, tag, at)
+        else:
+            stack.append((tag, at))
+            opened[tag] += 1
+    return ends
+
+
 def parse_page(html: str) -> Page:
     """Read a page, however broken: open elements end with their parents, and stray ends are ignored."""
     page, stack, at, text = Page(), [("page", 0)], 0, []
+    ends, unended = hidden_ends(html), False
 
     def end_piece() -> None:
         words = " ".join(unescape("".join(text)).split())
@@ -84,21 +128,28 @@ def parse_page(html: str) -> Page:
                 return
 
     while found := MARKUP.search(html, at):
-        piece = html[at:found.start()]
+        hidden = {tag for tag, _ in stack} & HIDDEN if unended else ()
+        piece = "" if hidden else html[at:found.start()]
         text.append(piece)
         if piece and any(tag == "a" for tag, _ in stack):
             page.blocks[stack[-1][1]].linked += len(piece)
         at = found.end()
-        ending, tag, attributes = found[1] or found[4], (found[2] or found[5] or "").lower(), found[3] or found[6] or ""
+        ending, tag, attributes = _markup(found)
         if not tag:
             continue
         if ending:
             close({tag}, set())
-        elif tag in HIDDEN:
-            last = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
-            at = last.end() if last else len(html)
         elif tag in EMPTY:
             text.append(" ")
+        elif attributes and _is_empty(tag, attributes, "svg" in hidden):
+            continue
+        elif tag in RAW_HIDDEN:
+            at = _after_raw(html, tag, at)
+        elif at in ends:
+            at = ends[at]
+        elif tag in HIDDEN:
+            stack.append((tag, stack[-1][1]))
+            unended = True
         elif tag in INLINE:
             stack.append((tag, stack[-1][1]))
         else:
@@ -111,7 +162,8 @@ def parse_page(html: str) -> Page:
             page.blocks.append(Block(stack[-1][1], tag, " ".join((values["class"], values["id"], values["role"])),
                                      values["data-main"]))
             stack.append((tag, len(page.blocks) - 1))
-    text.append(html[at:])
+    if not (unended and {tag for tag, _ in stack} & HIDDEN):
+        text.append(html[at:])
     end_piece()
     return page
 

@@ -22,6 +22,18 @@ def test_blocks_in_page_order_without_side_parts(spark):
     assert page_text.page_texts(frame.where("false")).count() == 0
 
 
+def test_hidden_elements_without_an_end_tag_end_with_their_parent():
+    pages = {
+        "<p>a <svg/>b</p><p>c</p>": "a b c", "<p>a <object data='x' />b</p><svg></svg><p>c</p>": "a b c",
+        "<div>a <button>x</div><p>b</p><button>y</button><p>c</p>": "a b c",
+        "<ul><li>a<select><option>x<option>y<li>b</ul>c": "a b c", "<p>a<object><b>x</p>b": "a b",
+        "<div><p>a<svg><title/><g><path d='M0'/></div>b": "a b", "<p>a<template>x</p><p>b<noscript>y</p>c": "a b c",
+        "<p>a<button><div>x</div><p>y</p></button> b</p>c": "a b c", "<p>a<svg><svg>x</svg>y</svg> b</p>": "a b",
+        "<p>a<svg><title/><text>x</text></svg> b</p>": "a b", "<p>a</p><script>x</p><p>b</p>": "a", "a<button>x": "a",
+    }
+    assert {html: " ".join(words for _, words in page_text.parse_page(html).pieces) for html in pages} == pages
+
+
 def test_held_out_layouts():
     right = total = 0
     for k, html in enumerate(LABELLED_PAGES):
