@@ -40,6 +40,16 @@ class PieceTable:
         self.ids = np.zeros(0, np.int32)
         self.firsts = np.zeros(1, np.int64)
 
+    def _pieces(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the pieces that are encoded on their own."""
+        starts, kinds = token_starts(codes, offsets, self.keep_spaces)
+        begins = np.flatnonzero(starts)
+        ends = np.append(begins[1:], len(codes))
+        if not self.keep_spaces:
+            words = kinds[begins] != SPACE
+            begins, ends = begins[words], ends[words]
+        return begins, ends
+
     def _add(self, hashes: np.ndarray, pieces: list[str]) -> None:
         ids, lengths = self.encode(pieces)
         rows = np.arange(len(pieces), dtype=np.int32) + np.int32(len(self.firsts) - 1)
@@ -78,12 +88,7 @@ class PieceTable:
             if not len(codes):
                 slices.append((np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(last - first + 1, np.int64)))
                 continue
-            starts, kinds = token_starts(codes, offsets, self.keep_spaces)
-            begins = np.flatnonzero(starts)
-            ends = np.append(begins[1:], len(codes))
-            if not self.keep_spaces:
-                words = kinds[begins] != SPACE
-                begins, ends = begins[words], ends[words]
+            begins, ends = self._pieces(codes, offsets)
             distinct, where, index = np.unique(hash_spans(codes, begins, ends),
                                                return_index=True, return_inverse=True)
             slices.append((distinct, index.astype(np.int32), np.searchsorted(begins, offsets)))

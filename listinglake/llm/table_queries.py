@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.llm import (
     bpe_codec, host_reputation, language_spans, near_duplicates, page_text, phrase_index, quality_rules,
-    random_shards, secret_scan, token_shards)
+    random_shards, secret_scan, token_alignment, token_shards)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     return page_text.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def cross_tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens that a byte-level and a sentence-piece vocabulary make of every document."""
+    return token_alignment.alignment_report(
+        _table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
