@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.llm import (
-    bpe_codec, host_reputation, language_spans, near_duplicates, page_text, phrase_index, quality_rules,
+    bpe_codec, collocations, host_reputation, language_spans, near_duplicates, page_text, phrase_index, quality_rules,
     random_shards, secret_scan, token_alignment, token_shards)
 
 
@@ -79,3 +79,8 @@ def cross_tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Align the tokens that a byte-level and a sentence-piece vocabulary make of every document."""
     return token_alignment.alignment_report(
         _table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the phrases of each language whose words belong together."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
