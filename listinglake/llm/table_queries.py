@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.llm import (
     bpe_codec, collocations, host_reputation, language_spans, near_duplicates, page_text, phrase_index, quality_rules,
-    random_shards, secret_scan, token_alignment, token_shards)
+    random_shards, secret_scan, token_alignment, token_shards, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def cross_tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the phrases of each language whose words belong together."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity by what the toxicity labels teach."""
+    return toxicity.toxicity_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
