@@ -29,7 +29,6 @@ TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 # Characters that end a piece of text; a blank or tab only ends a word.
 BREAKS = [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]
-SLICE_CHARS = 4_000_000
 # Bits of the table of words and neighbours that can be frequent (16 MB).
 TABLE_BITS = 1 << 27
 # Parts that rank their own phrases before the best of a language are merged.
@@ -58,7 +57,7 @@ def _word_slices(batch: pa.RecordBatch) -> Iterator[tuple]:
     for language in sorted(set(languages)):
         own = [t for t, x in zip(texts, languages) if x == language and t]
         salt = np.frombuffer(language.encode().ljust(8, b"\0")[:8], np.uint64)
-        for first, last in text_slices(own, SLICE_CHARS):
+        for first, last in text_slices(own):
             codes, offsets = code_points(own[first:last])
             starts, ends, firsts = word_spans(in_words, codes, offsets)
             if not len(starts):
