@@ -28,7 +28,7 @@ from listinglake.operators.joins import join_small
 from listinglake.session import new_work_folder
 
 BLANK = "▁"  # stands for a blank in sentence pieces
-MAX_PIECES, MAX_WINDOWS = 1_000_000, 1_000_000
+MAX_PIECES, MAX_WINDOWS = 600_000, 600_000
 ID_BITS = 20  # a pair of ids is one number: the first shifted by so many bits, plus the second
 SCHEMA = ("row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,"
           " pairs array<long>, times array<int>")
