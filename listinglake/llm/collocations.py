@@ -3,15 +3,15 @@
 Every word leads a window of the words after it, padded where its piece of
 text ends. Only these longest windows are counted; a ROLLUP over their columns
 sums them to the counts of all shorter phrases, which are their beginnings.
-This is done twice. Windows of two hashed words tell which words and
-neighbours can be frequent at all; windows of the words themselves then end
-where a phrase cannot be frequent, which leaves few of them.
+Before that, windows of two and of three hashed words tell which phrases can
+be frequent at all. The windows of the words themselves then end where a
+phrase cannot be frequent, which leaves few of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 # Characters that end a piece of text; a blank or tab only ends a word.
 BREAKS = [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]
-# Bits of the table of words and neighbours that can be frequent (16 MB).
+# Bits of the table of words and phrases that can be frequent (16 MB).
 TABLE_BITS = 1 << 27
 # Parts that rank their own phrases before the best of a language are merged.
 RANKING_PARTS = 256
@@ -79,70 +79,86 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return where, counts
 
 
-def _table_place(first: Column | np.ndarray, second: Column | np.ndarray) -> Column | np.ndarray:
-    """A word's place in the bit table (``second`` is 0), or that of two neighbours."""
-    if isinstance(first, np.ndarray):
-        return ((first ^ (second << np.uint64(1))) & np.uint64(TABLE_BITS - 1)).astype(np.int64)
-    return first.bitwiseXOR(F.shiftleft(second, 1)).bitwiseAND(F.lit(TABLE_BITS - 1))
+def _table_place(words: list[Column] | list[np.ndarray]) -> Column | np.ndarray:
+    """The place in the bit table of words in a row, given by their hashes (0 for none)."""
+    if isinstance(words[0], np.ndarray):
+        mix = reduce(np.bitwise_xor, (w << np.uint64(k) for k, w in enumerate(words)))
+        return (mix & np.uint64(TABLE_BITS - 1)).astype(np.int64)
+    return reduce(Column.bitwiseXOR, (F.shiftleft(w, k) for k, w in enumerate(words))).bitwiseAND(F.lit(TABLE_BITS - 1))
 
 
-def frequent_table(documents: DataFrame, least: int) -> bytearray:
-    """A bit for every word and every two neighbours that occur at least ``least`` times.
+def _can_be_frequent(hashes: np.ndarray, joined: np.ndarray, longest: int, table: np.ndarray, known: int) -> list[np.ndarray]:
+    """For each length up to ``longest``, which words lead a window that can be frequent.
 
-    The table has a fixed size. Where rare ones share a bit with frequent
-    ones they are counted exactly later on, like those.
+    Its beginning and its end must be so too, and its bit be set if the table knows windows of that length.
     """
+    found, following = [np.ones(len(hashes), bool)], [hashes]
+    for length in range(1, longest + 1):
+        if length > 1:
+            following.append(np.append(following[-1][1:], np.uint64(0)))
+            inside = np.append(joined[length - 2:], np.zeros(length - 2, bool))
+            found.append(found[-1] & np.append(found[-1][1:], False) & inside)
+        if length <= known:
+            places = _table_place(following)
+            found[-1] &= (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+    return found
+
+
+def add_frequent(documents: DataFrame, longest: int, least: int, table: np.ndarray, known: int) -> np.ndarray:
+    """The bit table with the windows of up to ``longest`` words that occur at least ``least`` times.
+
+    It already knows those of ``known`` words. The table has a fixed size;
+    where rare windows share a bit with frequent ones, they are counted
+    exactly later on, like those.
+    """
+    columns = WORDS[:longest]
+    shared = documents.sparkSession.sparkContext.broadcast(table)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, hashes, joined in _word_slices(batch):
-                after = np.where(joined, np.roll(hashes, -1), np.uint64(0))
-                where, counts = _distinct([hashes, after])
+                reach = _can_be_frequent(hashes, joined, longest, shared.value, known)
+                leads = np.flatnonzero(reach[known])
+                padded = np.append(hashes, np.uint64(0))
+                words = [padded[np.where(reach[k][leads], leads + k, -1)] for k in range(longest)]
+                where, counts = _distinct(words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[where].view(np.int64)), pa.array(after[where].view(np.int64)),
-                     pa.array(counts)], ["w1", "w2", "n"])
-
-    windows = documents.mapInArrow(run, "w1 long, w2 long, n long")
-    frequent = windows.rollup("w1", "w2").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= least) & F.col("w1").isNotNull() & F.coalesce(F.col("w2") != 0, F.lit(True)))
-    place = _table_place(F.col("w1"), F.coalesce("w2", F.lit(0))) + 1
-    bits = frequent.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
-    table = bytearray(TABLE_BITS // 8)
+                    [*(pa.array(w[where].view(np.int64)) for w in words), pa.array(counts, pa.int64())], [*columns, "n"])
+
+    windows = documents.mapInArrow(run, "".join(f"{c} long, " for c in columns) + "n long")
+    # What the table knows already needs no sums of shorter windows.
+    sums = (windows.groupBy(*columns) if known else windows.rollup(*columns)).agg(F.sum("n").alias("n"))
+    place = _table_place([F.coalesce(c, F.lit(0)) for c in columns]) + 1
+    bits = sums.where(F.col("n") >= least).select(F.bitmap_bucket_number(place).alias("bucket"),
+                                                  F.bitmap_bit_position(place).alias("bit"))
+    table = table.copy()
     for row in bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
-        table[(row.bucket - 1) * len(row.bits):row.bucket * len(row.bits)] = row.bits
+        table[(row.bucket - 1) * len(row.bits):row.bucket * len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
     return table
 
 
-def _lead_windows(documents: DataFrame, table: bytes) -> DataFrame:
+def lead_windows(documents: DataFrame, table: np.ndarray, known: int) -> DataFrame:
     """The longest windows of each slice with their numbers: language, words (null as padding) and ``n``.
 
     Words that cannot be frequent are counted together in a window of padding.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(bytes(table))
+    shared = documents.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
-
-        def is_set(places: np.ndarray) -> np.ndarray:
-            return (bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
-
         for batch in batches:
             for language, text, starts, ends, hashes, joined in _word_slices(batch):
-                leads = np.flatnonzero(is_set(_table_place(hashes, np.zeros_like(hashes))))
-                goes_on = np.append(joined & is_set(_table_place(hashes, np.roll(hashes, -1))), np.zeros(LONGEST, bool))
-                inside, places = np.ones(len(leads), bool), []
-                for k in range(LONGEST):
-                    places.append(np.where(inside, leads + k, -1))
-                    inside = inside & goes_on[leads + k]
+                reach = _can_be_frequent(hashes, joined, LONGEST, shared.value, known)
+                leads = np.flatnonzero(reach[0])
+                places = [np.where(reach[k][leads], leads + k, -1) for k in range(LONGEST)]
                 padded = np.append(hashes, np.uint64(0))
-                where, counts = _distinct([padded[p] for p in places]) if len(leads) else (leads, leads)
-                places = [p[where] for p in places]
+                where, counts = _distinct([padded[p] for p in places])
                 # Every distinct word is cut out of the text once.
                 _, firsts, numbers = np.unique(hashes[leads], return_index=True, return_inverse=True)
                 words = pa.array([text[s:e].encode().lower() for s, e in zip(
                     starts[leads[firsts]].tolist(), ends[leads[firsts]].tolist())], pa.binary()).cast(pa.string())
                 number_of = np.zeros(len(starts) + 1, np.int64)
                 number_of[leads] = numbers
-                columns = [words.take(pa.array(number_of[p], mask=p < 0)) for p in places]
+                columns = [words.take(pa.array(number_of[p[where]], mask=p[where] < 0)) for p in places]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language] * len(where), pa.string()), *columns, pa.array(counts, pa.int64())],
                     ["lang", *WORDS, "n"])
@@ -160,8 +176,10 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     number of all words of its language.
     """
     documents = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    windows = _lead_windows(documents, frequent_table(documents, least))
-    sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    table, known = np.zeros(TABLE_BITS // 8, np.uint8), 0
+    for longest in range(2, LONGEST):
+        table, known = add_frequent(documents, longest, least, table, known), longest
+    sums = lead_windows(documents, table, known).rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     # Grouping ids have a bit for each column that a sum leaves out, so 2 ** k - 1 says that the last k are.
     words = F.array(*WORDS)
     length = F.lit(LONGEST) - F.length(F.replace(F.bin("left_out"), F.lit("0"), F.lit("")))
