@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.labels import area_category, is_high_value, price_category, run_timestamp
 from listinglake.operators.clean import listing_id, quality_gate
-from listinglake.operators.percentiles import exact_percentiles
+from listinglake.operators.percentiles import repeated_value_percentiles
 from listinglake.schemas import SILVER_COLUMNS
 
 UNKNOWN = "Unknown"
@@ -52,7 +52,7 @@ def price_quartiles(gated: DataFrame, exact: bool = True, accuracy: int = 10000)
     A NULL or zero quartile falls back to 1e9, 3e9 and 7e9.
     """
     if exact:
-        found = exact_percentiles(gated, [], F.col("price"), QUARTILES)
+        found = repeated_value_percentiles(gated, [], F.col("price"), QUARTILES)
     else:
         values = gated.agg(F.percentile_approx(F.col("price"), list(QUARTILES.values()), accuracy).alias("_q"))
         found = values.select(*[F.col("_q")[i].alias(name) for i, name in enumerate(QUARTILES)])
@@ -129,22 +129,22 @@ def _group_key(name: str) -> Column:
 def market_analytics(gated: DataFrame) -> DataFrame:
     """Per city, district and property type (NULL as ``Unknown``): price summary.
 
-    The median is the exact interpolated 50th percentile.
+    The median is the exact interpolated 50th percentile. One scan of the rows
+    feeds it and all other measures.
     """
-    per_sqm = price_per_sqm(F.col("price"), F.col("area"))
-    keyed = gated.select(*map(_group_key, MARKET_KEYS), "price", "area", "bedrooms")
-    medians = exact_percentiles(keyed, MARKET_KEYS, F.col("price"), {"median_price": 0.5})
-    return (keyed.groupBy(*MARKET_KEYS)
-            .agg(F.avg("price").alias("avg_price"),
-                 F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"),
-                 F.avg(per_sqm).alias("avg_price_per_sqm"),
-                 F.count(F.lit(1)).alias("total_listings"),
-                 F.avg("area").alias("avg_area"),
-                 F.avg("bedrooms").alias("avg_bedrooms"))
-            .join(medians, MARKET_KEYS, "left")
-            .select(*MARKET_KEYS, "avg_price", "median_price", "min_price", "max_price", "avg_price_per_sqm",
-                    "total_listings", "avg_area", "avg_bedrooms"))
+    keyed = gated.select(*map(_group_key, MARKET_KEYS), "price", "area", "bedrooms",
+                         price_per_sqm(F.col("price"), F.col("area")).alias("per_sqm"))
+    measures = ["price", "per_sqm", "area", "bedrooms"]
+    found = repeated_value_percentiles(
+        keyed, MARKET_KEYS, F.col("price"), {"min_price": 0.0, "median_price": 0.5, "max_price": 1.0},
+        {f"sum_{m}": F.col(m) for m in measures} | {f"known_{m}": F.col(m).isNotNull().cast("long") for m in measures})
+
+    def mean(measure: str) -> Column:
+        return F.try_divide(F.col(f"sum_{measure}"), F.col(f"known_{measure}"))
+
+    return found.select(*MARKET_KEYS, mean("price").alias("avg_price"), "median_price", "min_price", "max_price",
+                        mean("per_sqm").alias("avg_price_per_sqm"), F.col("known_price").alias("total_listings"),
+                        mean("area").alias("avg_area"), mean("bedrooms").alias("avg_bedrooms"))
 
 
 def approx_market_medians(gated: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from listinglake.operators import model, reports
-from listinglake.operators.percentiles import exact_percentiles
+from listinglake.plans import table_queries
+from listinglake.operators.percentiles import exact_percentiles, repeated_value_percentiles
 from listinglake.plans import jobs
 from listinglake.schemas import LAYER_TABLES
 from listinglake.sources.tables import LayerStore
@@ -96,14 +97,27 @@ def test_reports_come_in_order(spark):
         ("MEDIUM", NOW), ("MEDIUM", OLD), ("HIGH", NOW), ("HIGH", OLD)]
 
 
-def test_percentiles_equal_numpy(spark):
+@pytest.mark.parametrize("percentiles", [exact_percentiles, repeated_value_percentiles])
+def test_percentiles_equal_numpy(spark, percentiles):
     draws = np.random.default_rng(3)
     values = {"wide": draws.lognormal(20, 2, 501), "signed": draws.normal(0, 1, 40), "same": np.full(7, 2.5),
               "two": np.array([1.0, 2.0]), "one": np.array([0.0])}
     frame = spark.createDataFrame([(k, float(x)) for k, xs in values.items() for x in xs] + [("one", None)], "k string, x double")
     wanted = {"low": 0.0, "q": 0.25, "mid": 0.5, "high": 1.0}
-    found = {r.k: r for r in exact_percentiles(frame, ["k"], F.col("x"), wanted).collect()}
+    found = {r.k: r for r in percentiles(frame, ["k"], F.col("x"), wanted).collect()}
     assert sorted(found) == sorted(values)
     for k, xs in values.items():
         assert [found[k][name] for name in wanted] == pytest.approx(np.quantile(xs, list(wanted.values())).tolist())
-    assert exact_percentiles(frame.limit(0), [], F.col("x"), wanted).collect() == [(None,) * 4]
+    assert percentiles(frame.limit(0), [], F.col("x"), wanted).collect() == [(None,) * 4]
+
+
+def test_sums_go_along_with_percentiles(spark):
+    frame = spark.createDataFrame([("a", 1.0, 5), ("a", 1.0, None), ("a", 3.0, 7), ("a", None, 100), ("b", 2.0, None)],
+                                  "k string, x double, y int")
+    found = repeated_value_percentiles(frame, ["k"], F.col("x"), {"mid": 0.5}, {"ys": F.col("y"), "rows": F.lit(1)})
+    assert sorted(map(tuple, found.collect())) == [("a", 1.0, 12, 3), ("b", 2.0, None, 1)]
+
+
+def test_market_summary_reads_the_rows_once(spark, sf001):
+    plan = table_queries.market_analytics(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
