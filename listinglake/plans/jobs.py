@@ -156,10 +156,10 @@ def fit_and_score(features: DataFrame, min_rows: int = model.MIN_TRAINING_ROWS,
     total = rows.count()
     if total < min_rows:
         return ModelRun(None, None, None, JobReport(counts={"training_rows": total, "trained": 0}))
-    encoders = model.fit_label_encoders(rows)
-    split = model.split_train_test(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    coded = model.code_labels(rows, model.fit_label_codes(rows))
+    split = model.split_train_test(coded).persist(StorageLevel.MEMORY_AND_DISK)
     forest.setdefault("partitions", model.training_partitions(total))
-    fitted = model.train_price_model(split.where(F.col("split") == "train"), encoders, **forest)
+    fitted = model.train_price_model(split.where(F.col("split") == "train"), **forest)
     # The forest runs once; metrics and stored predictions both read its results.
     scored = model.predict_prices(fitted, split).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = model.regression_metrics(scored)

@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from listinglake.schemas import LAYER_TABLES
 
-# Tables stored in one partition per value of a column.
+# Tables stored in one partition per value of a column. The files keep the column itself: a folder
+# name cannot tell an empty string from null, so it comes from a derived column.
+VERSION_FOLDER = "version_folder"
 PARTITIONED_BY = {"price_predictions": "model_version", "feature_importance": "model_version"}
 
 
@@ -84,8 +86,11 @@ class LayerStore:
         return next(finished, None)
 
     def _writer(self, name: str, df: DataFrame, mode: str) -> DataFrameWriter:
-        writer = conform(df, LAYER_TABLES[name]).write.mode(mode)
-        return writer.partitionBy(PARTITIONED_BY[name]) if name in PARTITIONED_BY else writer
+        rows = conform(df, LAYER_TABLES[name])
+        if name not in PARTITIONED_BY:
+            return rows.write.mode(mode)
+        folder = F.coalesce(F.concat(F.lit("version "), PARTITIONED_BY[name]), F.lit("none"))
+        return rows.withColumn(VERSION_FOLDER, folder).write.mode(mode).partitionBy(VERSION_FOLDER)
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema; empty when nothing is stored yet."""

@@ -46,6 +46,13 @@ def test_another_id_is_replaced(spark):
     assert json.loads(documents.encode_messages(frame).first().value.decode()) == {"_id": "f", "x": None, "y": [1]}
 
 
+@pytest.mark.parametrize("doc", ['{"_id":"x","_id":"a","n":1}', '{"_id":"a","_id":"x","n":1}', '{"_id":"x","n":1,"_id":"x"}'])
+def test_a_repeated_id_never_hides_the_documents_own(spark, doc):
+    frame = spark.createDataFrame([("x", doc)], "doc_id string, doc string")
+    text = documents.encode_messages(frame).first().value.decode()
+    assert json.loads(text, object_pairs_hook=list) == [("_id", "x"), ("n", 1)]
+
+
 def test_a_batch_longer_than_the_limit_lands(spark, tmp_path, monkeypatch):
     for part in range(3):
         rows = [(part, i, f'{{"_id": "{part}-{i}"}}'.encode()) for i in range(4)]
@@ -79,6 +86,18 @@ def test_rows_without_a_version_stay(spark, tmp_path):
     assert sorted(r.id for r in store.read("price_predictions").collect()) == ["a", "a", "b"]
 
 
+def test_an_empty_version_is_not_a_missing_one(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    rows = spark.createDataFrame([("a", None), ("b", "v1"), ("c", ""), ("d", "none"), ("e", "../x=1")],
+                                 "id string, model_version string")
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in PREDICTIONS])
+    store.rewrite("price_predictions", full)
+    store.replace_where("price_predictions", full.where("id = 'b'").withColumn("id", F.lit("new")), "model_version", "v1")
+    kept = {(r.id, r.model_version) for r in store.read("price_predictions").collect()}
+    assert kept == {("a", None), ("new", "v1"), ("c", ""), ("d", "none"), ("e", "../x=1")}
+
+
 def test_a_missing_metric_keeps_its_key(spark):
     names = ["train_r2", "test_r2", "test_mae", "test_rmse", "train_samples", "test_samples"]
     metrics = spark.createDataFrame([(0.9, None, 1.0, 2.0, 80, 0)], ", ".join(
@@ -114,6 +133,7 @@ def test_the_same_rows_give_the_same_forest_however_they_are_dealt(spark):
     found = []
     for parts in (2, 5):
         dealt = frame.repartition(parts)
-        fitted = model.train_price_model(dealt, model.fit_label_encoders(dealt), num_trees=4, max_depth=5)
-        found.append({r.id: r.predicted_price for r in model.predict_prices(fitted, frame).collect()})
+        coded = model.code_labels(dealt, model.fit_label_codes(dealt))
+        fitted = model.train_price_model(coded, num_trees=4, max_depth=5)
+        found.append({r.id: r.predicted_price for r in model.predict_prices(fitted, coded).collect()})
     assert found[0] == found[1]
