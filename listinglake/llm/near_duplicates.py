@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from listinglake.llm.arrow_rows import texts_of
 from listinglake.llm.components import connected_components
+from listinglake.llm.row_keys import one_of_each, repeated_keys, row_key
 from listinglake.llm.shingles import HASHES, band_keys, shingle_sets, signature
 from listinglake.operators.joins import join_small, materialize
 
@@ -128,10 +129,8 @@ def _compare(members: DataFrame, percent: int, miss: float) -> DataFrame:
 
 
 def _with_texts(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """Attach each member's text, found by document and text hash."""
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return join_small(texts.withColumn("row", F.xxhash64("doc_id", "text_hash")), members, "row").select(
-        "group", "node", "side", "text")
+    """Attach each member's text, found by the key of its row."""
+    return join_small(documents, members.withColumnRenamed("row", "key"), "key").select("group", "node", "side", "text")
 
 
 def similar_links(documents: DataFrame, sketches: DataFrame, percent: int = SIMILARITY_PERCENT,
@@ -141,8 +140,11 @@ def similar_links(documents: DataFrame, sketches: DataFrame, percent: int = SIMI
     Documents with equal sets are one node. Buckets with equal members are
     compared once. A bucket of more than ``block`` members is cut into
     blocks; blocks are linked inside first, and then members outside the
-    bucket's main component are compared with all its other blocks.
+    bucket's main component are compared with all its other blocks. Rows that
+    repeat id and text send their text once.
     """
+    row = F.xxhash64("doc_id", "text_hash").alias("key")
+    texts = one_of_each(documents.select(row_key().alias("key"), "text"), repeated_keys(sketches.select(row)))
     nodes = sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.xxhash64("doc_id", "text_hash")).alias("row"), F.first("bands").alias("bands"))
     members = nodes.select("node", "row", F.explode("bands").alias("bucket"))
@@ -153,7 +155,7 @@ def similar_links(documents: DataFrame, sketches: DataFrame, percent: int = SIMI
         "block", F.when(F.col("size") > block, F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / (block // 2))))
         .otherwise(0)))
     alone = members.select("row", "node", F.xxhash64("bucket", "block").alias("group"), F.lit(None).cast("int").alias("side"))
-    links = materialize(_compare(_with_texts(documents, alone), percent, miss))
+    links = materialize(_compare(_with_texts(texts, alone), percent, miss))
     large = members.where(F.col("size") > block)
     if large.isEmpty():
         return links
@@ -169,7 +171,7 @@ def similar_links(documents: DataFrame, sketches: DataFrame, percent: int = SIMI
         "row", "node", "bucket", "from", "to", F.lit(1).alias("side"))
     pairs = outside.unionByName(inside).where(F.col("from") != F.col("to")).select(
         "row", "node", F.xxhash64("bucket", "from", "to").alias("group"), "side")
-    return links.union(_compare(_with_texts(documents, pairs), percent, miss))
+    return links.union(_compare(_with_texts(texts, pairs), percent, miss))
 
 
 def duplicate_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT, miss: float = MISS_PROBABILITY,

@@ -32,6 +32,8 @@ ATTRIBUTE = re.compile(r"""(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)
 RAW_HIDDEN = {"script", "style", "title", "textarea", "iframe"}
 HIDDEN = {"noscript", "template", "select", "button", "svg", "object"}
 EMPTY = {"br", "img", "hr", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
+# Empty elements that end a line; the others can stand inside a word.
+LINE_ENDS = {"br", "hr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 # Elements that an opening tag of the same set ends, and what their search must not leave.
@@ -140,7 +142,7 @@ def parse_page(html: str) -> Page:
         if ending:
             close({tag}, set())
         elif tag in EMPTY:
-            text.append(" ")
+            text.append(" " if tag in LINE_ENDS else "")
         elif attributes and _is_empty(tag, attributes, "svg" in hidden):
             continue
         elif tag in RAW_HIDDEN:

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from listinglake.llm.row_keys import one_of_each, repeated_keys, row_key
 from listinglake.operators.joins import join_small
 from listinglake.session import new_work_folder
 
 SHARDS, SEED = 8, 17
 BUCKET_BYTES = 16_000_000
+MOST_TASKS = 10_000
 SCHEMA = "doc_id long, text string, size long, slot long, shard int"
 
 
@@ -28,17 +30,27 @@ def write_random_shards(documents: DataFrame, folder: str, shards: int = SHARDS,
     from 0 in each shard, and shards differ by one row at most. Repeated
     rows are kept. The same rows and seed give the same shards.
     """
-    rows = documents.select("doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
+    rows = documents.select(
+        row_key().alias("key"), "doc_id", "text", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"))
     total, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     buckets = 1 + n_bytes // bucket_bytes
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = rows.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(buckets)))
+    repeated = repeated_keys(rows.select("key"))
+    if repeated.isEmpty():
+        rows = rows.withColumn("copy", F.lit(0).cast("long"))
+    else:
+        # Copies get numbers of their own, which scatter them like other rows.
+        copies = join_small(one_of_each(rows, repeated), repeated, "key", "left")
+        rows = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("n", F.lit(1))))).drop("n")
+    order = F.xxhash64(F.lit(seed), "key", "copy")
+    rows = rows.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(buckets))).drop("key", "copy")
     before = W.orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     firsts = rows.groupBy("bucket").count().select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
-    filled = rows.repartition(buckets, "bucket").groupBy("bucket").agg(
-        F.sort_array(F.collect_list(F.struct("order", "doc_id", "text", "size"))).alias("records"))
+    # A task draws its random numbers in the order of its buckets, so that the same rows are always dealt alike.
+    filled = rows.repartition(min(buckets, MOST_TASKS), "bucket").groupBy("bucket").agg(
+        F.sort_array(F.collect_list(F.struct("order", "doc_id", "text", "size"))).alias("records")).sortWithinPartitions(
+        "bucket").withColumn("records", F.shuffle("records", seed))
     placed = join_small(filled, firsts, "bucket").select(
-        "first", F.posexplode(F.shuffle("records", seed)).alias("at", "record"))
+        "first", F.posexplode("records").alias("at", "record"))
     place = F.col("first") + F.col("at")
     shard = F.floor(place * shards / F.lit(max(total, 1)).cast("decimal(20,0)")).cast("int")
     (placed.select("record.doc_id", "record.text", "record.size", place.alias("place"), shard.alias("shard"))

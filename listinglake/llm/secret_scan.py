@@ -104,8 +104,9 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 def trigram_postings(documents: DataFrame, trigrams: list[str], block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """For blocks of documents, the keys of those that contain each trigram."""
     blocks = F.lit(1 + documents.count() // block_documents)
-    lower = F.lower("text")
-    held = F.filter(F.array(*map(F.lit, trigrams)), lambda t: F.contains(lower, t))
+    # The outer function makes each text lower case once, not once per trigram.
+    held = F.get(F.transform(F.array(F.lower("text")), lambda lower: F.filter(
+        F.array(*map(F.lit, trigrams)), lambda t: F.contains(lower, t))), F.lit(0))
     return (documents.select("key", F.explode(held).alias("trigram"))
             .groupBy(F.pmod("key", blocks).alias("block"), "trigram").agg(F.collect_set("key").alias("keys")))
 

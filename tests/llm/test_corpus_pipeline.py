@@ -36,3 +36,22 @@ def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 4]
+
+
+def test_other_columns_go_through_whatever_their_names(spark, tmp_path):
+    extra = ["secrets", "key", "row", "kinds", "others", "spans", "n"]
+    base = [(i, words(i, 80), "en", "s", 0, *(f"{c}{i}" for c in extra)) for i in range(30)]
+    # A made-up password.
+    base[5] = (5, words(5, 80) + " password=abcdef1234567890", *base[5][2:])
+    docs = spark.createDataFrame(base + [base[3]] * 2, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"`{c}` string" for c in extra))
+    spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, "x")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == columns
+    rows = {r.doc_id: r for r in docs.collect()}
+    assert len(rows) == docs.count() == 30
+    assert all(r[c] == f"{c}{i}" for i, r in rows.items() for c in extra)
+    assert rows[5].text == words(5, 80) + " [secret]" and rows[5].n_chars == len(rows[5].text)

@@ -60,3 +60,8 @@ def test_marginals_equal_summing_over_all_labellings():
         total += weight
         sums = [s + weight * on for s, on in zip(sums, state)]
     assert all(abs(s / total - m) < 1e-6 for s, m in zip(sums, model.marginals(page)))
+
+
+def test_only_line_ends_part_words():
+    html = "<article><p>data<wbr>base foo<img src=x>bar in<input>put<br>line<hr>end</p></article>"
+    assert " ".join(words for _, words in page_text.parse_page(html).pieces) == "database foobar input line end"
