@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.llm import bpe_codec, near_duplicates, phrase_index, quality_rules, secret_scan
-from listinglake.llm.row_keys import row_key, without_rows
+from listinglake.llm.row_keys import one_of_each, repeated_keys, row_key, without_rows
 from listinglake.llm.table_queries import vocabulary
 from listinglake.session import new_work_folder
 
@@ -26,11 +26,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one document of each group of near-duplicates, and one of repeated rows."""
     groups = near_duplicates.duplicate_groups(docs)
     kept = without_rows(docs, groups.where("not stays"))
-    repeated = groups.where("stays").groupBy("key").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, row_key() == F.col("key"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return without_rows(kept, repeated).unionByName(once)
+    rows = kept.select(row_key().alias("key"), F.struct("*").alias("row"))
+    return one_of_each(rows, repeated_keys(groups.where("stays"))).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +42,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens in the texts, and bring ``n_chars`` up to date."""
-    clean = secret_scan.redact_secrets(docs)
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    clean = secret_scan.redact_secrets(docs.select("doc_id", "text", others))
+    changed = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text").cast("long"), F.col("others")["n_chars"])}
+    return clean.select(*[(changed[c] if c in changed else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

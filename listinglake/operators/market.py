@@ -122,7 +122,8 @@ def listing_features(silver: DataFrame, min_score: float = 0.6, run_ts: _dt.date
     )
 
 
-def _group_key(name: str) -> Column:
+def group_key(name: str) -> Column:
+    """A grouping column with NULL as ``Unknown``."""
     return F.coalesce(F.col(name), F.lit(UNKNOWN)).alias(name)
 
 
@@ -132,7 +133,7 @@ def market_analytics(gated: DataFrame) -> DataFrame:
     The median is the exact interpolated 50th percentile. One scan of the rows
     feeds it and all other measures.
     """
-    keyed = gated.select(*map(_group_key, MARKET_KEYS), "price", "area", "bedrooms",
+    keyed = gated.select(*map(group_key, MARKET_KEYS), "price", "area", "bedrooms",
                          price_per_sqm(F.col("price"), F.col("area")).alias("per_sqm"))
     measures = ["price", "per_sqm", "area", "bedrooms"]
     found = repeated_value_percentiles(
@@ -149,7 +150,7 @@ def market_analytics(gated: DataFrame) -> DataFrame:
 
 def approx_market_medians(gated: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median price per market group, rank error about ``1/accuracy``."""
-    return (gated.groupBy(*map(_group_key, MARKET_KEYS))
+    return (gated.groupBy(*map(group_key, MARKET_KEYS))
             .agg(F.count(F.lit(1)).alias("total_listings"),
                  F.percentile_approx(F.col("price"), 0.5, accuracy).alias("median_price")))
 
@@ -158,7 +159,7 @@ def price_trends(gated: DataFrame) -> DataFrame:
     """Monthly mean price, mean price per m² and count per city, over dated rows."""
     per_sqm = price_per_sqm(F.col("price"), F.col("area"))
     return (gated.where(F.col("posted_date").isNotNull())
-            .groupBy(_group_key("city"), F.date_format("posted_date", "yyyy-MM").alias("year_month"))
+            .groupBy(group_key("city"), F.date_format("posted_date", "yyyy-MM").alias("year_month"))
             .agg(F.avg("price").alias("avg_price"),
                  F.avg(per_sqm).alias("avg_price_per_sqm"),
                  F.count(F.lit(1)).alias("listing_count")))

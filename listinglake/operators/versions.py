@@ -25,6 +25,15 @@ def landings(bronze: DataFrame, values: list[str]) -> DataFrame:
     return known.groupBy("id", *POSITION).agg(first.alias("_first")).select("id", *POSITION, "_first.*")
 
 
+def stated_prices(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the price (in whole VND) and bedrooms that their texts state."""
+    doc = parse_object(F.col("raw_data"))
+    return bronze.select(
+        "id", "ingested_at", *POSITION,
+        F.round(parse_price(field(doc, LISTING_KEYS["price_text"]))).alias("price"),
+        parse_count(field(doc, LISTING_KEYS["bedrooms_text"])).alias("bedrooms"))
+
+
 def latest_landings(bronze: DataFrame) -> DataFrame:
     """Each known id's latest landed text, by time, then topic partition, then offset."""
     latest = F.max(F.struct(*LANDING_ORDER, "raw_data")).alias("_latest")
@@ -40,11 +49,7 @@ def edit_history(bronze: DataFrame) -> DataFrame:
     versions are first counted within blocks, and the few rows per id and
     block tell at which version number each block starts.
     """
-    doc = parse_object(F.col("raw_data"))
-    stated = bronze.select(
-        "id", "ingested_at", *POSITION,
-        F.round(parse_price(field(doc, LISTING_KEYS["price_text"]))).alias("price"),
-        parse_count(field(doc, LISTING_KEYS["bedrooms_text"])).alias("bedrooms"))
+    stated = stated_prices(bronze)
     # Stored, so that a repeated task finds every row in the same block.
     blocks = materialize(landings(stated, ["price", "bedrooms"]).repartitionByRange("id", *LANDING_ORDER)
                          .withColumn("_block", F.spark_partition_id()))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listinglake.operators import anomalies, cities, clean, comparables, market, model, reports, versions
+from listinglake.operators import (
+    anomalies, cities, clean, comparables, market, market_state, model, price_index, reports, versions)
 from listinglake.plans import jobs
 from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, PROVINCE_NAMES, REGISTRY,
                                  SILVER, TIMED_TOPIC, TOPIC, TRENDS)
@@ -297,6 +298,15 @@ def approx_market_medians(spark, d):
     return market.approx_market_medians(gated(spark, d))
 
 
+def incremental_market_summary(spark, d):
+    """The market summary after silver came in two loads, each read once."""
+    store = store_over(spark, d)
+    early = F.coalesce(F.col("processed_at") < F.lit("2025-01-01").cast("timestamp_ntz"), F.lit(False))
+    market_state.add_load(store, gated(spark, d).where(early), "before 2025")
+    market_state.add_load(store, gated(spark, d).where(~early), "since 2025")
+    return market_state.stored_summary(store)
+
+
 def price_trends(spark, d):
     return market.price_trends(gated(spark, d))
 
@@ -525,3 +535,7 @@ def comparable_prices(spark, d):
 
 def prediction_drift_by_city(spark, d):
     return reports.prediction_drift_by_city(table(spark, d, "prediction_log"), features(spark, d), "v0.9.0", "v1.0.0")
+
+
+def repeat_posting_price_index(spark, d):
+    return price_index.repeat_price_index(bronze(spark, d))

@@ -70,6 +70,12 @@ PROVINCE_NAMES = _schema(("name", S), ("province", S))
 QUARANTINE = _schema(("partition", I), ("offset", L), ("reason", S), ("value", BinaryType()))
 QUARANTINE_TABLE = "bronze_quarantine"
 
+# Per market group what all loads so far add up to; rows with a load only record that it was added.
+MARKET_STATE = _schema(("city", S), ("district", S), ("property_type", S), ("sum_price", D), ("sum_per_sqm", D),
+                       ("sum_area", D), ("sum_bedrooms", D), ("known_price", L), ("known_per_sqm", L), ("known_area", L),
+                       ("known_bedrooms", L), ("min_price", D), ("max_price", D), ("prices", BinaryType()), ("load", S))
+MARKET_STATE_TABLE = "market_state"
+
 # Layer table name -> declared schema.
 LAYER_TABLES: dict[str, StructType] = {
     "bronze": BRONZE,
@@ -82,6 +88,7 @@ LAYER_TABLES: dict[str, StructType] = {
     "model_registry": REGISTRY,
     "anomaly_alerts": ALERTS,
     QUARANTINE_TABLE: QUARANTINE,
+    MARKET_STATE_TABLE: MARKET_STATE,
 }
 
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
