@@ -79,6 +79,11 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return where, counts
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of 31 bits, enough to tell which windows can be frequent, and half as much to shuffle."""
+    return hashes >> np.uint64(33)
+
+
 def _table_place(words: list[Column] | list[np.ndarray]) -> Column | np.ndarray:
     """The place in the bit table of words in a row, given by their hashes (0 for none)."""
     if isinstance(words[0], np.ndarray):
@@ -92,7 +97,7 @@ def _can_be_frequent(hashes: np.ndarray, joined: np.ndarray, longest: int, table
 
     Its beginning and its end must be so too, and its bit be set if the table knows windows of that length.
     """
-    found, following = [np.ones(len(hashes), bool)], [hashes]
+    found, following = [np.ones(len(hashes), bool)], [_short(hashes)]
     for length in range(1, longest + 1):
         if length > 1:
             following.append(np.append(following[-1][1:], np.uint64(0)))
@@ -119,16 +124,16 @@ def add_frequent(documents: DataFrame, longest: int, least: int, table: np.ndarr
             for *_, hashes, joined in _word_slices(batch):
                 reach = _can_be_frequent(hashes, joined, longest, shared.value, known)
                 leads = np.flatnonzero(reach[known])
-                padded = np.append(hashes, np.uint64(0))
+                padded = np.append(_short(hashes), np.uint64(0))
                 words = [padded[np.where(reach[k][leads], leads + k, -1)] for k in range(longest)]
                 where, counts = _distinct(words)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(w[where].view(np.int64)) for w in words), pa.array(counts, pa.int64())], [*columns, "n"])
+                    [*(pa.array(w[where].astype(np.int32)) for w in words), pa.array(counts, pa.int64())], [*columns, "n"])
 
-    windows = documents.mapInArrow(run, "".join(f"{c} long, " for c in columns) + "n long")
+    windows = documents.mapInArrow(run, "".join(f"{c} int, " for c in columns) + "n long")
     # What the table knows already needs no sums of shorter windows.
     sums = (windows.groupBy(*columns) if known else windows.rollup(*columns)).agg(F.sum("n").alias("n"))
-    place = _table_place([F.coalesce(c, F.lit(0)) for c in columns]) + 1
+    place = _table_place([F.coalesce(c, F.lit(0)).cast("long") for c in columns]) + 1
     bits = sums.where(F.col("n") >= least).select(F.bitmap_bucket_number(place).alias("bucket"),
                                                   F.bitmap_bit_position(place).alias("bit"))
     table = table.copy()
