@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglake.operators import (
-    anomalies, cities, clean, comparables, market, market_state, model, price_index, reports, versions)
+    anomalies, cities, clean, comparables, market, market_state, model, price_index, reports, same_property,
+    versions)
 from listinglake.plans import jobs
 from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, PROVINCE_NAMES, REGISTRY,
                                  SILVER, TIMED_TOPIC, TOPIC, TRENDS)
@@ -539,3 +540,7 @@ def prediction_drift_by_city(spark, d):
 
 def repeat_posting_price_index(spark, d):
     return price_index.repeat_price_index(bronze(spark, d))
+
+
+def same_property_groups(spark, d):
+    return same_property.same_property_groups(features(spark, d))
