@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listinglake.operators import (
-    anomalies, cities, clean, comparables, market, market_state, model, price_index, reports, same_property,
-    versions)
+    anomalies, cities, clean, comparables, market, market_state, model, prediction_times, price_index, reports,
+    same_property, versions)
+from listinglake.operators import time_on_market as market_time
+from listinglake.operators import trend_breaks as breaks
 from listinglake.plans import jobs
 from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, PROVINCE_NAMES, REGISTRY,
                                  SILVER, TIMED_TOPIC, TOPIC, TRENDS)
@@ -28,6 +30,7 @@ from listinglake.session import new_work_folder
 from listinglake.sources import documents, topic
 from listinglake.sources.tables import LayerStore, is_folder, read_parquet
 from listinglake.streaming.bronze_landing import drain_to_bronze
+from listinglake.streaming.listing_feed import follow_feed, read_feed
 from listinglake.streaming.listing_supply import daily_supply, follow_supply
 
 LOG = logging.getLogger(__name__)
@@ -45,6 +48,8 @@ STORE_TABLES = {
 }
 TOPIC_TABLE = "listing_topic"
 POSTED_DATE_KEY = "Ngày đăng"
+# A stored topic is read file by file in any order, so a message can be as late as the topic is old.
+STORED_TOPIC_DELAY = "36500 days"
 FEATURE_OUTPUT = [c for c in FEATURES.fieldNames() if c != "processed_at"]
 
 
@@ -544,3 +549,21 @@ def repeat_posting_price_index(spark, d):
 
 def same_property_groups(spark, d):
     return same_property.same_property_groups(features(spark, d))
+
+
+def live_listing_feed(spark, d):
+    folder = new_work_folder(spark, "listing-feed")
+    follow_feed(topic_stream(spark, d, TIMED_TOPIC), folder, STORED_TOPIC_DELAY)
+    return read_feed(spark, folder)
+
+
+def listing_at_prediction_time(spark, d):
+    return prediction_times.listing_at_prediction_time(table(spark, d, "prediction_log"), bronze(spark, d))
+
+
+def time_on_market(spark, d):
+    return market_time.time_on_market(bronze(spark, d), POSTED_DATE_KEY)
+
+
+def trend_breaks(spark, d):
+    return breaks.trend_breaks(price_trends(spark, d))
