@@ -22,7 +22,7 @@ from listinglake.operators.joins import materialize
 from listinglake.operators.merge import upsert
 from listinglake.operators.versions import latest_landings
 from listinglake.schemas import FEATURES, MARKET, SILVER_COLUMNS, TRENDS
-from listinglake.sources.documents import cap_records, encode_messages, skip_ingested, skipped_count
+from listinglake.sources.documents import cap_records, encode_messages, skip_ingested
 from listinglake.sources.tables import LayerStore
 from listinglake.sources.topic import publish_messages
 from listinglake.streaming.bronze_landing import LandingReport, drain_to_bronze
@@ -48,12 +48,16 @@ def ingest(docs: DataFrame, bronze: DataFrame, topic_path: str | None, cap: int
     Returns the published messages (``doc_id, value``) and read, skipped
     and published counts.
     """
-    new = skip_ingested(docs, bronze, skip)
+    # Counted while the documents are chosen, so they are read and compared with bronze once.
+    read, fresh = Observation(), Observation()
+    new = skip_ingested(docs.observe(read, F.count(F.lit(1)).alias("rows")), bronze, skip)
+    new = new.observe(fresh, F.count(F.lit(1)).alias("rows"))
     # Stored once, so that what is returned is what was published.
     chosen = materialize(encode_messages(cap_records(new, cap)))
     publish_messages(chosen, topic_path, partitions=partitions, format=format, options=options)
-    report = JobReport(counts={"read": docs.count(), "skipped": skipped_count(docs, new), "published": chosen.count()})
-    return chosen, report
+    # Spark leaves the counting out of a plan that has no rows to begin with.
+    total, kept = (0, 0) if docs.isEmpty() else (read.get["rows"], fresh.get["rows"])
+    return chosen, JobReport(counts={"read": total, "skipped": total - kept, "published": chosen.count()})
 
 
 def load_bronze(store: LayerStore, stream: DataFrame, replay: bool = False, timeout: float = 60.0,
@@ -199,6 +203,15 @@ def detect_alerts(store: LayerStore, run_ts: _dt.datetime | None = None) -> JobR
     return JobReport(tables={"anomaly_summary": reports.anomaly_summary(store.read("anomaly_alerts")).collect()})
 
 
+def resolve_alerts(store: LayerStore, run_ts: _dt.datetime | None = None) -> JobReport:
+    """Resolve the open alerts that the present features no longer justify; reports how many were checked and resolved."""
+    seen = Observation()
+    judged = anomalies.resolve_outdated(store.read("anomaly_alerts"), store.read("features"), run_ts or now_utc())
+    store.rewrite("anomaly_alerts", judged.observe(
+        seen, F.count_if("_checked").alias("checked"), F.count_if("_outdated").alias("resolved")))
+    return JobReport(counts=dict(seen.get))
+
+
 def refresh_all(spark: SparkSession, store: LayerStore, docs: DataFrame | None = None,
                 topic_path: str | None = None, skip_ingestion: bool = False,
                 topic_glob: str | None = None, posted_date_key: str | None = None, cap: int | None = 10000,

@@ -22,7 +22,9 @@ from listinglake.operators import (
     anomalies, cities, clean, comparables, market, market_state, model, prediction_times, price_index, reports,
     same_property, versions)
 from listinglake.operators import time_on_market as market_time
+from listinglake.operators import price_intervals as intervals
 from listinglake.operators import trend_breaks as breaks
+from listinglake.operators import validation
 from listinglake.plans import jobs
 from listinglake.schemas import (ALERTS, BRONZE, DOCUMENTS, FEATURES, MARKET, PREDICTIONS, PROVINCE_NAMES, REGISTRY,
                                  SILVER, TIMED_TOPIC, TOPIC, TRENDS)
@@ -567,3 +569,19 @@ def time_on_market(spark, d):
 
 def trend_breaks(spark, d):
     return breaks.trend_breaks(price_trends(spark, d))
+
+
+def resolve_outdated_alerts(spark, d):
+    store = store_over(spark, d, "features", "anomaly_alerts")
+    report = jobs.resolve_alerts(store)
+    LOG.info("open alerts checked and resolved: %s", report.counts)
+    return store.read("anomaly_alerts")
+
+
+def validate_layers(spark, d):
+    return validation.validate_layers({name: table(spark, d, name) for name in STORE_TABLES.values()})
+
+
+def price_intervals(spark, d):
+    found = intervals.price_intervals(features(spark, d), silver(spark, d))
+    return found if found is not None else _empty(spark, intervals.INTERVALS)
