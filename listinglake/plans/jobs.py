@@ -55,8 +55,9 @@ def ingest(docs: DataFrame, bronze: DataFrame, topic_path: str | None, cap: int
     # Stored once, so that what is returned is what was published.
     chosen = materialize(encode_messages(cap_records(new, cap)))
     publish_messages(chosen, topic_path, partitions=partitions, format=format, options=options)
-    # Spark leaves the counting out of a plan that has no rows to begin with.
-    total, kept = (0, 0) if docs.isEmpty() else (read.get["rows"], fresh.get["rows"])
+    # Spark leaves the counting out of plans that it knows to return nothing.
+    seen = cap != 0 and not docs.isEmpty()
+    total, kept = (read.get["rows"], fresh.get["rows"]) if seen else (docs.count(), new.count())
     return chosen, JobReport(counts={"read": total, "skipped": total - kept, "published": chosen.count()})
 
 
