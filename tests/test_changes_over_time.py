@@ -4,8 +4,10 @@ import datetime as dt
 import json
 import math
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from listinglake.operators import comparables
 from listinglake.operators.clean import clean_listings
 from listinglake.operators.comparables import comparable_prices
 from listinglake.operators.versions import edit_history
@@ -115,6 +117,19 @@ def test_comparables_match_brute_force_in_crowds_and_across_the_date_line(spark)
             assert found[name].estimated_price is None
 
 
+def test_only_the_nearest_offers_leave_the_search(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "DISTANCES_AT_ONCE", 900)
+    points = pa.table({"area_category": ["Small"] * 3, "latitude": [0.0, 199 * 1e-4, 1.0], "longitude": [0.0] * 3})
+    places = [(step * 1e-4, side * 1e-4) for step in range(200) for side in (1, -1)]
+    offers = pa.table({"id": [f"{399 - i:03d}" for i in range(400)], "price_per_sqm": [1.0] * 400,
+                       "latitude": [p[0] for p in places], "longitude": [p[1] for p in places]})
+    near = comparables.nearest_offers(points, offers, 3, 5.0)["_near"].to_pylist()
+    assert [[offer["id"] for offer in found] for found in near] == [["398", "399", "396"], ["000", "001", "002"], []]
+    # No step sorts the pairs of listings by distance; the one window ranks the offers of a single point.
+    plan = comparables.comparable_prices(spark.createDataFrame([], FEATURES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "km#" not in "".join(line for line in plan.splitlines() if "Window" in line)
+
+
 def test_whole_run_leaves_dated_trends(spark, sf001):
     trends = tq.refresh_all(spark, sf001)
     dated = trends.where(F.col("year_month").rlike("^[0-9]{4}-[0-9]{2}$") & (F.col("listing_count") > 0))
