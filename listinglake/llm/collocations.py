@@ -33,6 +33,9 @@ BREAKS = [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]
 TABLE_BITS = 1 << 27
 # Parts that rank their own phrases before the best of a language are merged.
 RANKING_PARTS = 256
+# Bytes of rows that are unpacked, and characters whose words are hashed, at once.
+UNPACKED_BYTES = 4_000_000
+SLICE_CHARS = 250_000
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 
@@ -47,17 +50,23 @@ def _character_kinds() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_slices(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Slices of the texts of one language.
+    """Slices of the texts of one language, a few rows at a time so that a batch is never unpacked whole.
 
     Each has the language, the joined text, the words' starts, ends and
     hashes, and whether the next word stands in the same piece.
     """
+    rows = max(1, batch.num_rows * UNPACKED_BYTES // max(1, batch.nbytes))
+    for first in range(0, batch.num_rows, rows):
+        yield from _word_slices_of_rows(batch.slice(first, rows))
+
+
+def _word_slices_of_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     in_words, ends_piece = _character_kinds()
     texts, languages = texts_of(batch, "text"), batch.column("lang").to_pylist()
     for language in sorted(set(languages)):
         own = [t for t, x in zip(texts, languages) if x == language and t]
         salt = np.frombuffer(language.encode().ljust(8, b"\0")[:8], np.uint64)
-        for first, last in text_slices(own):
+        for first, last in text_slices(own, SLICE_CHARS):
             codes, offsets = code_points(own[first:last])
             starts, ends, firsts = word_spans(in_words, codes, offsets)
             if not len(starts):

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from listinglake.llm.collocations import collocations, phrase_counts
+import pyarrow as pa
+
+from listinglake.llm.collocations import SLICE_CHARS, _word_slices, collocations, phrase_counts
 
 
 def plain_collocations(rows, least, top):
@@ -60,3 +62,11 @@ def test_counts_of_all_words_include_rare_ones(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_large_batches_are_worked_on_in_small_slices():
+    texts = ["one two three " * 200] * 400
+    slices = list(_word_slices(pa.RecordBatch.from_pydict({"text": texts, "lang": ["en"] * 400})))
+    assert max(len(text) for _, text, *_ in slices) <= SLICE_CHARS <= 250_000
+    assert "".join(text for _, text, *_ in slices) == "".join(texts)
+    assert sum(len(starts) for _, _, starts, *_ in slices) == 400 * 600
