@@ -73,6 +73,23 @@ def test_training_skipped_below_min_rows(spark, sf001):
     assert trained.model is not None and trained.metrics.first().train_samples + trained.metrics.first().test_samples == 100
 
 
+def test_groups_of_trees_form_one_forest(spark, sf001):
+    """Rows stay in few partitions, since each sends statistics for every node; trees are trained side by side."""
+    assert [model.training_partitions(n) for n in (100, 1_000_000, 1_000_001)] == [1, 1, 2]
+    assert model.tree_shares(100) == [5] * 20 and model.tree_shares(12) == [4] * 3 and model.tree_shares(7) == [3, 4]
+    trained = jobs.fit_and_score(tq.features(spark, sf001), num_trees=7, max_depth=3)
+    forests = trained.model.stages[2:-1]
+    assert [f.getNumTrees for f in forests] == [3, 4]
+    assert len({tree.toDebugString.split("\n", 1)[1] for f in forests for tree in f.trees}) == 7
+    listings = model.training_set(tq.features(spark, sf001))
+    rows = model.code_labels(listings, model.fit_label_codes(listings)).orderBy("id").limit(20)
+    inputs = trained.model.stages[1].transform(trained.model.stages[0].transform(rows)).select("id", "features").collect()
+    predicted = {r.id: r.predicted_price for r in trained.model.transform(rows).collect()}
+    for row in inputs:
+        mean = sum(tree.predict(row.features) for f in forests for tree in f.trees) / 7
+        assert predicted[row.id] == pytest.approx(mean)
+
+
 def test_label_codes_follow_sorted_labels(spark, sf001):
     codes = model.encode_labels(model.training_set(tq.features(spark, sf001)))
     cities = sorted({(r.city, r.city_encoded) for r in codes.collect()})
