@@ -1,20 +1,22 @@
 """Phrases whose words stand together more often than apart, per language.
 
-Every word leads a window of the words after it, padded where its piece of
-text ends. Only these longest windows are counted; a ROLLUP over their columns
-sums them to the counts of all shorter phrases, which are their beginnings.
-Before that, windows of two and of three hashed words tell which phrases can
-be frequent at all. The windows of the words themselves then end where a
-phrase cannot be frequent, which leaves few of them.
+First the words are counted, since a frequent phrase has only frequent words;
+these get numbers. Every frequent word then leads a window of the frequent words
+after it, which ends where its piece of text does. The windows are sent once, as
+numbers, to the task of their first two words. In sorted order there, all windows
+with the same beginning lie together, which gives the counts of all shorter
+phrases as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -29,14 +31,14 @@ TOP_PHRASES = 2000
 NO_LANGUAGE = "und"
 # Characters that end a piece of text; a blank or tab only ends a word.
 BREAKS = [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]
-# Bits of the table of words and phrases that can be frequent (16 MB).
-TABLE_BITS = 1 << 27
 # Parts that rank their own phrases before the best of a language are merged.
 RANKING_PARTS = 256
 # Bytes of rows that are unpacked, and characters whose words are hashed, at once.
 UNPACKED_BYTES = 4_000_000
 SLICE_CHARS = 250_000
-WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
+NUMBERS = [f"w{k}" for k in range(1, LONGEST + 1)]
+# A window of four words as two numbers, and how often it occurs.
+WINDOW = ["first_two", "last_two", "n"]
 
 
 @lru_cache(maxsize=1)
@@ -88,119 +90,122 @@ def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return where, counts
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of 31 bits, enough to tell which windows can be frequent, and half as much to shuffle."""
-    return hashes >> np.uint64(33)
-
+def word_counts(documents: DataFrame, least: int) -> DataFrame:
+    """How often words occur: ``hash`` and ``n`` of the frequent ones, and ``lang`` and ``n`` of all words of a language."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, _, starts, _, hashes, _ in _word_slices(batch):
+                words, counts = np.unique(hashes.view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] + [None] * len(words), pa.string()),
+                     pa.array(np.append(0, words), mask=np.arange(len(words) + 1) == 0),
+                     pa.array(np.append(len(starts), counts), pa.int64())], ["lang", "hash", "n"])
 
-def _table_place(words: list[Column] | list[np.ndarray]) -> Column | np.ndarray:
-    """The place in the bit table of words in a row, given by their hashes (0 for none)."""
-    if isinstance(words[0], np.ndarray):
-        mix = reduce(np.bitwise_xor, (w << np.uint64(k) for k, w in enumerate(words)))
-        return (mix & np.uint64(TABLE_BITS - 1)).astype(np.int64)
-    return reduce(Column.bitwiseXOR, (F.shiftleft(w, k) for k, w in enumerate(words))).bitwiseAND(F.lit(TABLE_BITS - 1))
+    sums = documents.mapInArrow(run, "lang string, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n"))
+    return materialize(sums.where(F.col("lang").isNotNull() | (F.col("n") >= least)))
 
 
-def _can_be_frequent(hashes: np.ndarray, joined: np.ndarray, longest: int, table: np.ndarray, known: int) -> list[np.ndarray]:
-    """For each length up to ``longest``, which words lead a window that can be frequent.
+def _numbered(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The number of each word, from 1 in the order of the ``known`` hashes; 0 for a word that is not frequent."""
+    if not len(known):
+        return np.zeros(len(hashes), np.int64)
+    own = hashes.view(np.int64)
+    places = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    return np.where(known[places] == own, places + 1, 0)
 
-    Its beginning and its end must be so too, and its bit be set if the table knows windows of that length.
-    """
-    found, following = [np.ones(len(hashes), bool)], [_short(hashes)]
-    for length in range(1, longest + 1):
-        if length > 1:
-            following.append(np.append(following[-1][1:], np.uint64(0)))
-            inside = np.append(joined[length - 2:], np.zeros(length - 2, bool))
-            found.append(found[-1] & np.append(found[-1][1:], False) & inside)
-        if length <= known:
-            places = _table_place(following)
-            found[-1] &= (table[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
-    return found
-
-
-def add_frequent(documents: DataFrame, longest: int, least: int, table: np.ndarray, known: int) -> np.ndarray:
-    """The bit table with the windows of up to ``longest`` words that occur at least ``least`` times.
-
-    It already knows those of ``known`` words. The table has a fixed size;
-    where rare windows share a bit with frequent ones, they are counted
-    exactly later on, like those.
-    """
-    columns = WORDS[:longest]
-    shared = documents.sparkSession.sparkContext.broadcast(table)
 
+def spell_words(documents: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """``number``, ``lang``, ``word`` and ``n`` of the frequent words; a task cuts each out of its texts once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, totals = vocabulary.value
+        spelled = np.zeros(len(known) + 1, bool)
+        spelled[0] = True
         for batch in batches:
-            for *_, hashes, joined in _word_slices(batch):
-                reach = _can_be_frequent(hashes, joined, longest, shared.value, known)
-                leads = np.flatnonzero(reach[known])
-                padded = np.append(_short(hashes), np.uint64(0))
-                words = [padded[np.where(reach[k][leads], leads + k, -1)] for k in range(longest)]
-                where, counts = _distinct(words)
+            for language, text, starts, ends, hashes, _ in _word_slices(batch):
+                numbers = _numbered(hashes, known)
+                new = np.flatnonzero(~spelled[numbers])
+                numbers, firsts = np.unique(numbers[new], return_index=True)
+                spelled[numbers] = True
+                words = [text[s:e].encode().lower() for s, e in zip(
+                    starts[new[firsts]].tolist(), ends[new[firsts]].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(w[where].astype(np.int32)) for w in words), pa.array(counts, pa.int64())], [*columns, "n"])
-
-    windows = documents.mapInArrow(run, "".join(f"{c} int, " for c in columns) + "n long")
-    # What the table knows already needs no sums of shorter windows.
-    sums = (windows.groupBy(*columns) if known else windows.rollup(*columns)).agg(F.sum("n").alias("n"))
-    place = _table_place([F.coalesce(c, F.lit(0)).cast("long") for c in columns]) + 1
-    bits = sums.where(F.col("n") >= least).select(F.bitmap_bucket_number(place).alias("bucket"),
-                                                  F.bitmap_bit_position(place).alias("bit"))
-    table = table.copy()
-    for row in bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
-        table[(row.bucket - 1) * len(row.bits):row.bucket * len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
-    return table
+                    [pa.array(numbers), pa.array([language] * len(words), pa.string()),
+                     pa.array(words, pa.binary()).cast(pa.string()), pa.array(totals[numbers - 1])],
+                    ["number", "lang", "word", "n"])
 
+    return documents.mapInArrow(run, "number long, lang string, word string, n long").dropDuplicates(["number"])
 
-def lead_windows(documents: DataFrame, table: np.ndarray, known: int) -> DataFrame:
-    """The longest windows of each slice with their numbers: language, words (null as padding) and ``n``.
-
-    Words that cannot be frequent are counted together in a window of padding.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(table)
 
+def lead_windows(documents: DataFrame, vocabulary: Broadcast, bits: int) -> DataFrame:
+    """The windows of two to four frequent words of each slice, as numbers of ``bits`` bits with 0 as padding."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for language, text, starts, ends, hashes, joined in _word_slices(batch):
-                reach = _can_be_frequent(hashes, joined, LONGEST, shared.value, known)
-                leads = np.flatnonzero(reach[0])
-                places = [np.where(reach[k][leads], leads + k, -1) for k in range(LONGEST)]
-                padded = np.append(hashes, np.uint64(0))
-                where, counts = _distinct([padded[p] for p in places])
-                # Every distinct word is cut out of the text once.
-                _, firsts, numbers = np.unique(hashes[leads], return_index=True, return_inverse=True)
-                words = pa.array([text[s:e].encode().lower() for s, e in zip(
-                    starts[leads[firsts]].tolist(), ends[leads[firsts]].tolist())], pa.binary()).cast(pa.string())
-                number_of = np.zeros(len(starts) + 1, np.int64)
-                number_of[leads] = numbers
-                columns = [words.take(pa.array(number_of[p[where]], mask=p[where] < 0)) for p in places]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language] * len(where), pa.string()), *columns, pa.array(counts, pa.int64())],
-                    ["lang", *WORDS, "n"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([language]), *[pa.array([None], pa.string())] * LONGEST,
-                     pa.array([len(starts) - len(leads)], pa.int64())], ["lang", *WORDS, "n"])
-
-    return documents.mapInArrow(run, "lang string, " + "".join(f"{w} string, " for w in WORDS) + "n long")
+            for *_, hashes, joined in _word_slices(batch):
+                numbers = _numbered(hashes, vocabulary.value[0])
+                words = [numbers]
+                for k in range(1, LONGEST):
+                    inside = (words[-1] > 0) & np.append(joined[k - 1:], np.zeros(k - 1, bool))[:len(numbers)]
+                    words.append(np.where(inside, np.append(numbers[k:], np.zeros(k, np.int64))[:len(numbers)], 0))
+                leads = np.flatnonzero(words[1])
+                w1, w2, w3, w4 = (w[leads] for w in words)
+                pairs = [w1 << bits | w2, w3 << bits | w4]
+                where, counts = _distinct([p.view(np.uint64) for p in pairs])
+                yield pa.RecordBatch.from_arrays([*(pa.array(p[where]) for p in pairs), pa.array(counts, pa.int64())], WINDOW)
+
+    return documents.mapInArrow(run, ", ".join(f"{c} long" for c in WINDOW))
+
+
+def frequent_beginnings(windows: DataFrame, bits: int, least: int) -> DataFrame:
+    """The beginnings of two words and more that windows share at least ``least`` times: their numbers and ``n``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last beginning of each length can go on in the next batch.
+        last = {length: np.zeros((3, 0), np.int64) for length in range(2, LONGEST + 1)}
+        for batch in chain(batches, [None]):
+            rows = np.zeros((3, 0), np.int64) if batch is None else np.stack([batch.column(c).to_numpy() for c in WINDOW])
+            for length in last:
+                cut = (LONGEST - length) * bits
+                own = np.hstack([last[length], [rows[0], rows[1] >> cut << cut, rows[2]]])
+                if not own.shape[1]:
+                    continue
+                starts = np.flatnonzero(np.append(True, (own[:2, 1:] != own[:2, :-1]).any(axis=0)))
+                sums = np.vstack([own[:2, starts], np.add.reduceat(own[2], starts)])
+                if batch is not None:
+                    sums, last[length] = sums[:, :-1], sums[:, -1:]
+                first_two, last_two, n = sums
+                numbers = [first_two >> bits, first_two & mask, last_two >> bits, last_two & mask]
+                found = (n >= least) & (numbers[length - 1] > 0)
+                yield pa.RecordBatch.from_arrays([pa.array(c[found]) for c in [*numbers, n]], [*NUMBERS, "n"])
+
+    mask = (1 << bits) - 1
+    dealt = windows.repartition("first_two").sortWithinPartitions("first_two", "last_two")
+    return dealt.mapInArrow(run, ", ".join(f"{c} long" for c in [*NUMBERS, "n"]))
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """How often every frequent phrase of up to four words occurs in each language.
 
     Returns ``lang``, ``words`` and ``n``. The row without words has the
-    number of all words of its language.
+    number of all words of its language. Of the words, only the hashes and
+    counts of the frequent ones pass through the driver.
     """
     documents = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    table, known = np.zeros(TABLE_BITS // 8, np.uint8), 0
-    for longest in range(2, LONGEST):
-        table, known = add_frequent(documents, longest, least, table, known), longest
-    sums = lead_windows(documents, table, known).rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    # Grouping ids have a bit for each column that a sum leaves out, so 2 ** k - 1 says that the last k are.
-    words = F.array(*WORDS)
-    length = F.lit(LONGEST) - F.length(F.replace(F.bin("left_out"), F.lit("0"), F.lit("")))
-    phrase = F.slice(words, 1, length)
-    return sums.where("lang is not null").select(
-        "lang", F.when(length > 0, phrase).otherwise(F.array().cast("array<string>")).alias("words"), "n").where(
-        (F.size("words") == 0) | ((F.col("n") >= least) & ~F.exists("words", F.isnull)))
+    counts = word_counts(documents, least)
+    frequent = counts.where("hash is not null").select("hash", "n").toArrow()
+    hashes, totals = (frequent.column(c).to_numpy() for c in ("hash", "n"))
+    order = np.argsort(hashes)
+    vocabulary = documents.sparkSession.sparkContext.broadcast((hashes[order], totals[order]))
+    bits = len(hashes).bit_length()
+
+    words = materialize(spell_words(documents, vocabulary))
+    phrases = frequent_beginnings(lead_windows(documents, vocabulary, bits), bits, least)
+    for k, column in enumerate(NUMBERS):
+        spelling = words.select(F.col("number").alias(column), F.col("word").alias(f"word{k}"), *(["lang"] if k == 0 else []))
+        phrases = join_small(phrases, spelling, column, "left")
+    spelled = F.array_compact(F.array(*[f"word{k}" for k in range(LONGEST)]))
+    no_words = F.array().cast("array<string>")
+    return (counts.where("hash is null").select("lang", no_words.alias("words"), "n")
+            .union(words.select("lang", F.array("word"), "n"))
+            .union(phrases.select("lang", spelled, "n")))
 
 
 def _parts(words: Column, longest: int = LONGEST) -> Column:

@@ -4,9 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from listinglake.llm.collocations import SLICE_CHARS, _word_slices, collocations, phrase_counts
+from listinglake.llm.collocations import (
+    SLICE_CHARS, _word_slices, collocations, frequent_beginnings, lead_windows, phrase_counts)
 
 
 def plain_collocations(rows, least, top):
@@ -70,3 +73,21 @@ def test_large_batches_are_worked_on_in_small_slices():
     assert max(len(text) for _, text, *_ in slices) <= SLICE_CHARS <= 250_000
     assert "".join(text for _, text, *_ in slices) == "".join(texts)
     assert sum(len(starts) for _, _, starts, *_ in slices) == 400 * 600
+
+
+def test_every_word_leads_one_window_whose_beginnings_are_summed_across_batches(spark):
+    """Made-up numbers of three bits; batches of two rows cut through windows that begin alike."""
+    frame = spark.createDataFrame([("a b c d e. a b", "en")] * 3, "text string, lang string")
+    known = np.sort(np.concatenate([s[4] for s in _word_slices(
+        pa.RecordBatch.from_pydict({"text": ["a b c d e"], "lang": ["en"]}))]).view(np.int64))
+    vocabulary = spark.sparkContext.broadcast((known, np.ones(5, np.int64)))
+    assert lead_windows(frame.coalesce(1), vocabulary, 3).agg(F.sum("n")).first()[0] == 3 * 5
+
+    rows = [(1 << 3 | 2, 3 << 3 | 4, 5), (1 << 3 | 2, 3 << 3 | 5, 6), (1 << 3 | 2, 3 << 3, 7), (1 << 3 | 2, 0, 8),
+            (1 << 3 | 2, 4 << 3 | 1, 1), (2 << 3 | 2, 0, 10), (2 << 3 | 3, 0, 9)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        found = frequent_beginnings(spark.createDataFrame(rows, "first_two long, last_two long, n long"), 3, 6).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(map(tuple, found)) == [(1, 2, 0, 0, 27), (1, 2, 3, 0, 18), (1, 2, 3, 5, 6), (2, 2, 0, 0, 10), (2, 3, 0, 0, 9)]
