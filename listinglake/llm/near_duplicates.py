@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.llm.arrow_rows import texts_of
+from listinglake.llm.arrow_rows import text_parts, texts_of
 from listinglake.llm.row_keys import one_of_each, repeated_keys, row_key
 from listinglake.llm.shingles import HASHES, band_keys, shingle_sets, signature
+from listinglake.llm.word_arrays import SLICE_CHARS
 from listinglake.operators.components import connected_components
 from listinglake.operators.joins import join_small, materialize
 
@@ -54,8 +55,7 @@ def sketch(documents: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for part in text_parts(batch, "text", SLICE_CHARS):
                 sets = list(shingle_sets(texts_of(part, "text")))
                 with np.errstate(over="ignore"):
                     digests = np.array([np.bitwise_xor.reduce(s * s) + s.sum() for s in sets], np.uint64).view(np.int64)
@@ -112,7 +112,7 @@ def _compare(members: DataFrame, percent: int, miss: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, links = [], []
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_parts(whole, "text", SLICE_CHARS)):
             groups, nodes, sides = (batch.column(c).to_pylist() for c in ("group", "node", "side"))
             for at, shingles in enumerate(shingle_sets(texts_of(batch, "text"))):
                 if rows and rows[0][0] != groups[at]:

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.llm.arrow_rows import texts_of
+from listinglake.llm.arrow_rows import text_parts, texts_of
 from listinglake.llm.row_keys import row_key
-from listinglake.llm.word_arrays import code_points, hash_spans, text_slices, word_spans
+from listinglake.llm.word_arrays import HASH_CHARS, code_points, hash_spans, text_slices, word_spans
 from listinglake.session import new_work_folder
 
 BLOCK_CHARS = 2_000_000
@@ -31,7 +31,9 @@ SLICE_BYTES = 8_000_000
 
 INDEX_SCHEMA = ("keys array<long>, doc_ids array<long>, n_words array<int>, terms binary, counts binary,"
                 " positions binary")
-FOUND_SCHEMA = "keys array<long>, doc_ids array<long>, n_words array<int>, covered binary, exact array<struct<doc:int,item:string>>, near array<struct<doc:int,item:string>>"
+FOUND_SCHEMA = INDEX_SCHEMA + (", covered binary, exact array<struct<doc:int,item:string>>,"
+                               " near array<struct<doc:int,item:string>>")
+DOCUMENT_SCHEMA = "key long, doc_id long, n_words long, n_hit long, items array<string>, near_items array<string>"
 
 
 @lru_cache(maxsize=1)
@@ -44,11 +46,16 @@ def _ascii_alphanumeric_or_beyond() -> np.ndarray:
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z in lower case, and the index of each text's first word."""
-    codes, offsets = code_points(texts)
-    if not len(codes):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    starts, ends, firsts = word_spans(_ascii_alphanumeric_or_beyond(), codes, offsets)
-    return hash_spans(codes, starts, ends, fold_ascii_case=True), firsts
+    words, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in text_slices(texts, HASH_CHARS):
+        codes, offsets = code_points(texts[first:last])
+        if not len(codes):
+            counts.append(np.zeros(last - first, np.int64))
+            continue
+        starts, ends, firsts = word_spans(_ascii_alphanumeric_or_beyond(), codes, offsets)
+        words.append(hash_spans(codes, starts, ends, fold_ascii_case=True))
+        counts.append(np.diff(firsts))
+    return np.concatenate(words), np.cumsum(np.concatenate(counts))
 
 
 def word_count(text: str) -> Column:
@@ -61,13 +68,12 @@ def write_index(documents: DataFrame, folder: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch, "text")
-            keys, doc_ids = batch.column("key").to_pylist(), batch.column("doc_id").to_pylist()
-            for first, last in text_slices(texts, BLOCK_CHARS):
-                words, firsts = word_hashes(texts[first:last])
+            for part in text_parts(batch, "text", BLOCK_CHARS):
+                words, firsts = word_hashes(texts_of(part, "text"))
                 order = np.argsort(words, kind="stable").astype(np.uint32)
                 terms, counts = np.unique(words, return_counts=True)
-                row = {"keys": keys[first:last], "doc_ids": doc_ids[first:last], "n_words": np.diff(firsts).tolist(),
+                row = {"keys": part.column("key").to_pylist(), "doc_ids": part.column("doc_id").to_pylist(),
+                       "n_words": np.diff(firsts).tolist(),
                        "terms": terms.tobytes(), "counts": counts.astype(np.uint32).tobytes(),
                        # Differences of ascending positions are small and compress well.
                        "positions": np.diff(order, prepend=np.uint32(0)).tobytes()}
@@ -143,9 +149,8 @@ def search_block(phrases: Phrases, n_words: np.ndarray, terms: np.ndarray, count
 
 
 def _search(blocks: DataFrame, items: list[tuple[str, str]], window: int, near: int, last: bool) -> DataFrame:
-    """Add one slice of benchmark items to what was found in each block; drop the postings after the last."""
-    kept = [f for f in blocks.schema.fieldNames() if f in ("keys", "doc_ids", "n_words", "terms", "counts", "positions")]
-    kept = kept[:3] if last else kept
+    """Add one slice of benchmark items to what was found in each block; the last search gives rows per document."""
+    kept = ["keys", "doc_ids", "n_words", "terms", "counts", "positions"]
     before = "covered" in blocks.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,35 +169,31 @@ def _search(blocks: DataFrame, items: list[tuple[str, str]], window: int, near:
                 if before:
                     covered |= np.frombuffer(row.column("covered")[0].as_buffer(), np.uint8)
                     found = [f + row.column(c)[0].as_py() for f, c in zip(found, ("exact", "near"))]
-                yield pa.RecordBatch.from_arrays(
-                    [*(row.column(c) for c in kept), pa.array([covered.tobytes()], pa.binary()),
-                     pa.array([found[0]], pair), pa.array([found[1]], pair)], [*kept, "covered", "exact", "near"])
-
-    postings = "" if last else "terms binary, counts binary, positions binary, "
-    return blocks.mapInArrow(run, FOUND_SCHEMA.replace("covered binary", postings + "covered binary"))
-
-
-def _per_document(found: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                n_words = batch.column("n_words")[k].values.to_numpy().astype(np.int64)
-                bits = np.unpackbits(np.frombuffer(batch.column("covered")[k].as_buffer(), np.uint8), count=n_words.sum())
-                sums = np.concatenate([[0], np.cumsum(bits, dtype=np.int64)])
-                ends = np.cumsum(n_words)
-                lists = []
-                for column in ("exact", "near"):
-                    items = [set() for _ in n_words]
-                    for pair in batch.column(column)[k].as_py():
-                        items[pair["doc"]].add(pair["item"])
-                    lists.append(pa.array([sorted(i) for i in items], pa.list_(pa.string())))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("keys")[k].values, batch.column("doc_ids")[k].values, pa.array(n_words),
-                     pa.array(sums[ends] - sums[ends - n_words]), *lists],
-                    ["key", "doc_id", "n_words", "n_hit", "items", "near_items"])
-
-    return found.mapInArrow(run, "key long, doc_id long, n_words long, n_hit long,"
-                                 " items array<string>, near_items array<string>")
+                if last:
+                    yield _per_document(row, n_words.astype(np.int64), covered, found)
+                else:
+                    yield pa.RecordBatch.from_arrays(
+                        [*(row.column(c) for c in kept), pa.array([covered.tobytes()], pa.binary()),
+                         pa.array([found[0]], pair), pa.array([found[1]], pair)], [*kept, "covered", "exact", "near"])
+
+    return blocks.mapInArrow(run, DOCUMENT_SCHEMA if last else FOUND_SCHEMA)
+
+
+def _per_document(block: pa.RecordBatch, n_words: np.ndarray, covered: np.ndarray, found: list[list[dict]]) -> pa.RecordBatch:
+    """The documents of a block with the words that are covered and the items that were found."""
+    bits = np.unpackbits(covered, count=n_words.sum())
+    sums = np.concatenate([[0], np.cumsum(bits, dtype=np.int64)])
+    ends = np.cumsum(n_words)
+    lists = []
+    for pairs in found:
+        items = [set() for _ in n_words]
+        for pair in pairs:
+            items[pair["doc"]].add(pair["item"])
+        lists.append(pa.array([sorted(i) for i in items], pa.list_(pa.string())))
+    return pa.RecordBatch.from_arrays(
+        [block.column("keys")[0].values, block.column("doc_ids")[0].values, pa.array(n_words),
+         pa.array(sums[ends] - sums[ends - n_words]), *lists],
+        ["key", "doc_id", "n_words", "n_hit", "items", "near_items"])
 
 
 def find_passages(spark: SparkSession, folder: str, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -212,7 +213,7 @@ def find_passages(spark: SparkSession, folder: str, benchmark: DataFrame, window
     for k in range(slices):
         part = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k).collect()
         blocks = _search(blocks, [tuple(r) for r in part], window, near, last=k == slices - 1)
-    return _per_document(blocks)
+    return blocks
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from listinglake.llm.word_arrays import code_points, hash_spans, mixed, text_slices, word_spans
+from listinglake.llm.word_arrays import HASH_CHARS, code_points, hash_spans, mixed, text_slices, word_spans
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4
@@ -28,7 +28,7 @@ def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     A shingle is five words in a row, with A-Z in lower case; a text of
     fewer words has its whole word sequence as one, and one without words none.
     """
-    for first, last in text_slices(texts):
+    for first, last in text_slices(texts, HASH_CHARS):
         codes, offsets = code_points(texts[first:last])
         if not len(codes):
             yield from [np.zeros(0, np.uint64)] * (last - first)

@@ -18,6 +18,8 @@ from functools import lru_cache
 import numpy as np
 
 SLICE_CHARS = 1_000_000
+# For hashing alone: its arrays take some fifty bytes a character.
+HASH_CHARS = 250_000
 
 SPACE, OTHER, LETTER, NUMBER = 0, 1, 2, 3
 # Code points with the Unicode property White_Space.
@@ -30,14 +32,19 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 def text_slices(texts: list[str], max_chars: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts that hold at most ``max_chars`` characters, or one text."""
+    return length_slices([len(text) for text in texts], max_chars)
+
+
+def length_slices(lengths: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive lengths whose sum is at most ``most``, or one length."""
     start = size = 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > max_chars:
+    for i, length in enumerate(lengths):
+        if i > start and size + length > most:
             yield start, i
             start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+        size += length
+    if start < len(lengths):
+        yield start, len(lengths)
 
 
 def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +91,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 def hash_spans(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                fold_ascii_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each span of characters; equal strings have equal hashes."""
-    ups, downs = _powers(1 << max(20, int(len(codes)).bit_length()))
+    ups, downs = _powers(1 << max(18, int(len(codes)).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(character_values(fold_ascii_case)[codes] * ups[: len(codes)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * downs[starts])

@@ -4,9 +4,11 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from listinglake.llm import phrase_index
+from listinglake.llm.arrow_rows import text_parts
 
 
 def words(text):
@@ -67,3 +69,18 @@ def test_empty_tables_and_repeated_rows(spark):
     assert [r.n_hit for r in phrase_index.contamination(frame, benchmark).collect()] == [2, 2, 2]
     assert [r.n_hit for r in phrase_index.contamination(frame, benchmark.where("false")).collect()] == [0, 0, 0]
     assert phrase_index.contamination(frame.where("false"), benchmark).count() == 0
+
+
+def test_texts_are_taken_in_parts_and_searched_in_one_pass(spark):
+    batch = pa.RecordBatch.from_pydict({"text": ["ab", None, "cÜ", "long text", "", "x"]})
+    assert [part.column("text").to_pylist() for part in text_parts(batch, "text", 4)] == [
+        ["ab", None, "cÜ"], ["long text"], ["", "x"]]
+    texts = ["One two", "", "three " * 50_000, "...", "four"]
+    whole, firsts = phrase_index.word_hashes(texts)
+    alone = [phrase_index.word_hashes([text])[0].tolist() for text in texts]
+    assert whole.tolist() == [word for text in alone for word in text]
+    assert firsts.tolist() == [0, 2, 2, 50_002, 50_002, 50_003]
+    frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    found = phrase_index.contamination(frame, spark.createDataFrame([(5, "a b")], "item_id long, text string"))
+    # A second function would keep another Python process in every task.
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
